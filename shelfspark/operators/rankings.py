@@ -23,7 +23,7 @@ def top_k(df: DataFrame, order: list[Column], k: int | None, rank_col: str = "ra
     return head.withColumn(rank_col, F.row_number().over(w).cast("int"))
 
 
-def position_within_key(df: DataFrame, key: str, order: str, out: str = "position") -> DataFrame:
+def position_within_key(df: DataFrame, key: str, order, out: str = "position") -> DataFrame:
     """1-based position of each row within its ``key`` by the column ``order`` (unique per key).
 
     A plain per-key window puts a whole key in one task, which fails when one
@@ -35,6 +35,9 @@ def position_within_key(df: DataFrame, key: str, order: str, out: str = "positio
     from shelfspark.session import cut_lineage
 
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if not isinstance(order, str):
+        df = df.withColumn("_order", order)
+        order = "_order"
     pieces = df.repartitionByRange(n, key, order).withColumn("_pid", F.spark_partition_id())
     local = pieces.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid", key).orderBy(order))
@@ -46,7 +49,7 @@ def position_within_key(df: DataFrame, key: str, order: str, out: str = "positio
     return (
         local.join(offsets, [key, "_pid"])
         .withColumn(out, (F.col("_off") + F.col("_local")).cast("long"))
-        .drop("_pid", "_local", "_off")
+        .drop("_pid", "_local", "_off", "_order")
     )
 
 

@@ -113,3 +113,38 @@ def loan_stats(loans: DataFrame) -> DataFrame:
         F.count_if(F.col("return_date").isNull()).alias("local_active_loan_count"),
         F.count_if(F.col("status") == F.lit("LATE")).alias("local_late_count"),
     )
+
+
+def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Pearson correlation of every ordered pair of ``columns`` (diagonal included).
+
+    One pass over the rows: the population variances and covariances are
+    Spark's stable moment aggregates, merged map-side, so the shuffle carries
+    one small buffer per task. A pair is null when either column is constant
+    or there are fewer than two rows; each pair is computed once and mirrored,
+    so the matrix is exactly symmetric.
+    """
+    n = len(columns)
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.var_pop(F.col(c).cast("double")).alias(f"v{i}") for i, c in enumerate(columns)]
+    aggs += [
+        F.covar_pop(F.col(columns[i]).cast("double"), F.col(columns[j]).cast("double")).alias(f"c{i}_{j}")
+        for i in range(n) for j in range(i + 1, n)
+    ]
+    moments = df.agg(*aggs)
+
+    def corr(i: int, j: int):
+        defined = (F.col("n") >= 2) & (F.col(f"v{i}") > 0) & (F.col(f"v{j}") > 0)
+        if i == j:
+            value = F.lit(1.0)
+        else:
+            a, b = min(i, j), max(i, j)
+            r = F.col(f"c{a}_{b}") / F.sqrt(F.col(f"v{a}") * F.col(f"v{b}"))
+            value = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+        return F.when(defined, value)
+
+    cells = [
+        F.struct(F.lit(x).alias("feature_x"), F.lit(y).alias("feature_y"), corr(i, j).alias("correlation"))
+        for i, x in enumerate(columns) for j, y in enumerate(columns)
+    ]
+    return moments.select(F.inline(F.array(*cells)))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.scores import LEVELS
 from shelfspark.operators import rankings, stats
+from shelfspark.operators.ml import POPULARITY_FEATURES
 from shelfspark.operators.onerow import side_by_side
 from shelfspark.plans.corpus import Corpus
 from shelfspark.session import new_output_dir
@@ -154,6 +155,12 @@ def build_ml_popularity_dataset(
     return written
 
 
+def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation between every two popularity-model features, nulls read as 0."""
+    ds = Corpus(spark, data_dir).ml_dataset.fillna(0, subset=POPULARITY_FEATURES)
+    return stats.correlation_matrix(ds, POPULARITY_FEATURES)
+
+
 def book_tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return Corpus(spark, data_dir).tag_weights
 
@@ -423,6 +430,15 @@ FROM (SELECT *, CAST(0.4 * rating_count + 0.3 * to_read_count + 0.1 * tag_count
       FROM ({ENRICHED_BOOKS_SQL}))
 """
 
+FEATURE_CORRELATION_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{x}' AS feature_x, '{y}' AS feature_y,
+  CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0
+       THEN greatest(-1.0, least(1.0, covar_pop(x, y) / sqrt(var_pop(x) * var_pop(y)))) END AS correlation
+FROM (SELECT CAST(coalesce({x}, 0) AS DOUBLE) AS x, CAST(coalesce({y}, 0) AS DOUBLE) AS y
+      FROM ({ML_POPULARITY_DATASET_SQL}))"""
+    for x in POPULARITY_FEATURES for y in POPULARITY_FEATURES
+)
+
 POPULARITY_LEVEL_DISTRIBUTION_SQL = f"""
 SELECT popularity_level, count(*) AS "count" FROM ({ML_POPULARITY_DATASET_SQL}) GROUP BY popularity_level
 """

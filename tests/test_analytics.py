@@ -32,6 +32,7 @@ CASES = [
     (A.build_book_features, A.BOOK_FEATURES_SQL),
     (A.top_by_engagement, A.TOP_BY_ENGAGEMENT_SQL),
     (A.book_tag_weights, A.BOOK_TAG_WEIGHTS_SQL),
+    (A.feature_correlation, A.FEATURE_CORRELATION_SQL),
 ]
 
 
@@ -40,3 +41,23 @@ CASES = [
 def test_matches_sql(spark, request, data, query, sql):
     data_dir = request.getfixturevalue(data)
     assert_same_rows(query(spark, data_dir), duck_for(data_dir), sql)
+
+
+def test_correlation_matrix_edges(spark):
+    import numpy as np
+
+    from shelfspark.operators.stats import correlation_matrix
+
+    rows = [(1.0, 2, 5.0), (2.0, 4, 5.0), (3.0, 7, 5.0), (4.0, -1, 5.0)]
+    df = spark.createDataFrame(rows, "a double, b long, c double")
+    got = {(r.feature_x, r.feature_y): r.correlation for r in correlation_matrix(df, ["a", "b", "c"]).collect()}
+    assert len(got) == 9
+    want = np.corrcoef(np.array([[r[0] for r in rows], [r[1] for r in rows]], dtype=float))
+    assert abs(got[("a", "b")] - want[0, 1]) < 1e-12
+    assert got[("a", "b")] == got[("b", "a")]
+    assert got[("a", "a")] == 1.0 and got[("b", "b")] == 1.0
+    assert all(got[(x, "c")] is None and got[("c", x)] is None for x in "abc")
+    one = correlation_matrix(df.limit(1), ["a", "b"]).collect()
+    assert len(one) == 4 and all(r.correlation is None for r in one)
+    none = correlation_matrix(df.limit(0), ["a", "b"]).collect()
+    assert len(none) == 4 and all(r.correlation is None for r in none)

@@ -149,14 +149,23 @@ def predict_popularity(model: PipelineModel, df: DataFrame, features: list[str]
 
 
 def train_demand_regressor(train: DataFrame, features: list[str] = DEMAND_FEATURES, trees: int = 250,
-                           seed: int = 42, max_depth: int = 15) -> PipelineModel:
-    """Random forest regressor over all features at every split; refuses an empty table."""
+                           seed: int = 42, max_depth: int = 15, bootstrap: bool = False,
+                           feature_share: str = "0.75", split_memory_mb: int = 256) -> PipelineModel:
+    """Random forest regressor; refuses an empty table.
+
+    Trees see every training row by default: demand has a few books far above the
+    rest (one book can carry a large share of all loans), and a tree whose bootstrap
+    sample misses such a book caps its prediction far below the book's demand.
+    The trees still differ because each split considers a random three quarters
+    of the features, so the forest averages out single-tree noise.
+    """
     if train.limit(1).count() == 0:
         raise ValueError("the training table is empty")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="features"),
-        RandomForestRegressor(numTrees=trees, seed=seed, featureSubsetStrategy="all",
-                              labelCol="target", maxDepth=max_depth, maxBins=64),
+        RandomForestRegressor(numTrees=trees, seed=seed, featureSubsetStrategy=feature_share,
+                              labelCol="target", maxDepth=max_depth, maxBins=64, bootstrap=bootstrap,
+                              maxMemoryInMB=split_memory_mb, cacheNodeIds=True),
     ])
     return pipeline.fit(train)
 

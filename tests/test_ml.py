@@ -56,3 +56,22 @@ def test_regressor_quality(spark, sf_small):
     metrics = {r.metric: r.value for r in P.rebuild_demand_model(spark, sf_small).collect()}
     assert metrics["r2"] >= 0.95
     assert metrics["train_rows"] + metrics["test_rows"] == metrics["rows"]
+
+
+def test_plain_regressor_quality(spark, sf_small):
+    metrics = {r.metric: r.value for r in P.train_demand_regressor(spark, sf_small).collect()}
+    assert metrics["r2"] >= 0.8
+    assert metrics["mae"] >= 0 and metrics["rmse"] >= 0
+
+
+def test_forecast_after_the_feed_tracks_demand(spark, sf_small):
+    from shelfspark.plans import streams
+
+    df = streams.circulation_to_demand_forecast(spark, sf_small)
+    mean = df.agg(F.avg("demand_score")).first()[0]
+    r2 = df.agg(
+        (1 - F.sum((F.col("demand_score") - F.col("predicted_demand_score")) ** 2)
+         / F.sum((F.col("demand_score") - F.lit(mean)) ** 2)).alias("r2")
+    ).first().r2
+    assert r2 >= 0.95
+    assert df.select("book_id").distinct().count() == df.count()

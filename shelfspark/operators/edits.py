@@ -150,13 +150,13 @@ def insert_rows(table: DataFrame, rows: DataFrame, rules: Rules) -> EditResult:
     checked = cut_lineage(_row_problem(conformed, table, rules))
     uniques = [rules.key] + [c for c in rules.unique if c != rules.key]
     batch = _resolve_batch(checked.filter(F.col("_reason").isNull()), uniques)
-    verdict = checked.select("seq", "_reason").join(
+    decision = checked.select("seq", "_reason").join(
         batch.withColumnRenamed("_reason", "_batch_reason"), "seq", "left"
     ).select("seq", F.coalesce("_reason", "_batch_reason").alias("_reason"))
-    outcomes = checked.select("seq", rules.key).join(verdict, "seq").select(
+    outcomes = checked.select("seq", rules.key).join(decision, "seq").select(
         "seq", rules.key, F.coalesce("_reason", F.lit("accepted")).alias("outcome")
     )
-    added = conformed.join(verdict.filter(F.col("_reason").isNull()), "seq", "left_semi").select(*table.columns)
+    added = conformed.join(decision.filter(F.col("_reason").isNull()), "seq", "left_semi").select(*table.columns)
     return EditResult(outcomes, table.unionByName(added))
 
 

@@ -252,7 +252,7 @@ def publish_reports_of(spark: SparkSession, c: Corpus, out: str) -> DataFrame:
     for name, df in reports.items():
         path = f"{out}/{name}"
         files.write_csv(df, path, single_file=True)
-        back = files.read_csv(spark, path, df.schema)
+        back = files.read_csv_quoted(spark, path, df.schema)
         counts.append((name, back.agg(F.count(F.lit(1)))))
     row = side_by_side(counts)
     return row.select(

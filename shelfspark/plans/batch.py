@@ -130,7 +130,7 @@ def build_analytics(spark: SparkSession, data_dir: str, out_dir: str | None = No
         ("rating_distribution", analytics.stats.rating_distribution(c.ratings)),
         ("user_activity", analytics.top_raters_of(c)),
     ):
-        written(name, f"{out}/reports/{name}", lambda p, s=schema_of.schema: files.read_csv(spark, p, s))
+        written(name, f"{out}/reports/{name}", lambda p, s=schema_of.schema: files.read_csv_quoted(spark, p, s))
 
     files.write_table(c.ml_dataset, f"{out}/ml_popularity_dataset")
     c.ml_dataset = written("ml_popularity_dataset", f"{out}/ml_popularity_dataset")

@@ -52,7 +52,7 @@ def load_training_table(spark: SparkSession, parquet_path: str, csv_path: str, r
         df = files.read_table(spark, parquet_path)
         df.schema
     except AnalysisException:
-        df = files.read_csv(spark, csv_path)
+        df = files.read_csv_quoted(spark, csv_path)
     ml.require_columns(df, required)
     return df
 

@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # CSV dialect used for every file this library writes: header line, fields in
-# double quotes when needed, a quote inside a field written as two quotes.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+# double quotes when needed, a quote inside a field written as two quotes,
+# spaces around text kept.
+CSV_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

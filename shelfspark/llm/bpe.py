@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Entries that a worker keeps of each of its memo tables before it starts them anew, and the longest word kept.
-MEMO_ENTRIES, MEMO_CHARS = 500_000, 64
+MEMO_ENTRIES, MEMO_CHARS = 300_000, 64
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:

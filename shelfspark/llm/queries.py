@@ -21,12 +21,18 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _short_batches(spark: SparkSession) -> None:
+    """Send documents to Python workers in batches of 1000, as ten thousand long texts at once would fill their memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def _vocabulary(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again: its number of tokens and digests of the ids and of the bytes."""
+    _short_batches(spark)
     path = _vocabulary("byte_bpe_50k.tiktoken", tokenizer_dir)
     encoded = bpe.encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"), path)
     decoded = bpe.decode_texts(encoded.select("doc_id", "ids"), path)

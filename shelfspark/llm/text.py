@@ -13,7 +13,7 @@ def words(text: str) -> list[bytes]:
 class WordMemo(dict):
     """What a function gives for each word, worked out once; a full table is started anew, so its size is bounded."""
 
-    def __init__(self, function: Callable, entries: int = 500_000, longest: int = 64):
+    def __init__(self, function: Callable, entries: int = 300_000, longest: int = 64):
         super().__init__()
         self.function, self.entries, self.longest = function, entries, longest
 

@@ -20,7 +20,7 @@ from shelfspark.llm.stored import stored
 
 #: N-grams are counted in so many buckets, which bounds the table of their frequencies. The order that follows from it
 #: decides how fast the join is, not what it finds.
-FREQUENCY_BUCKETS = 1 << 16
+FREQUENCY_BUCKETS = 1 << 18
 #: Bits of the digest that stands for a whole set when pairs are filtered.
 DIGEST_BITS = 512
 UPPER, LOWER = bytes(range(65, 91)), bytes(range(97, 123))
@@ -51,7 +51,7 @@ def set_name(grams: np.ndarray) -> int:
 
 
 def _bucket(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(48)).astype("int64")
+    return (grams >> np.uint64(46)).astype("int64")
 
 
 def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
@@ -71,10 +71,18 @@ def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
     return table
 
 
+def _digest(grams: np.ndarray) -> bytes:
+    """One bit for each n-gram, so that bits which only one of two digests has stand for n-grams the other set lacks."""
+    bits = np.zeros(DIGEST_BITS, bool)
+    bits[(grams % np.uint64(DIGEST_BITS)).astype("int64")] = True
+    return np.packbits(bits).tobytes()
+
+
 def _profiles(docs: DataFrame, size: int, similarity: float) -> DataFrame:
-    """Per row: `key`, `n` (size of its set), `grams` (an id of the set, null if empty) and `prefix`.
+    """Per row: `key`, `n` (size of its set), `grams` (a number for the set, null if empty), `digest` and `prefix`.
 
-    Of equal sets in one task, only the first has a prefix.
+    Of equal sets in one task, only the first has a prefix. N-grams in it are cut to 40 bits; where two coincide, a pair
+    of sets is verified in vain.
     """
     frequencies = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, size))
 
@@ -89,11 +97,12 @@ def _profiles(docs: DataFrame, size: int, similarity: float) -> DataFrame:
                     if name not in seen:
                         seen.add(name)
                         keep = len(found) - int(np.ceil(similarity * len(found) - 1e-9)) + 1
-                        prefix = found[np.argsort(counts[_bucket(found)], kind="stable")[:keep]].view("int64")
-                rows.append((key, len(found), name, prefix))
-            yield pd.DataFrame(rows, columns=["key", "n", "grams", "prefix"]).astype({"grams": "Int64"})
+                        prefix = found[np.argsort(counts[_bucket(found)], kind="stable")[:keep]]
+                        prefix = (prefix & np.uint64((1 << 40) - 1)).view("int64")
+                rows.append((key, len(found), name, _digest(found), prefix))
+            yield pd.DataFrame(rows, columns=["key", "n", "grams", "digest", "prefix"]).astype({"grams": "Int64"})
 
-    return docs.mapInPandas(profile, f"key {docs.schema['key'].dataType.simpleString()}, n long, grams long, prefix array<long>")
+    return docs.mapInPandas(profile, "key long, n long, grams long, digest binary, prefix array<long>")
 
 
 def _possible(n: Column, at: Column, other_n: Column, other_at: Column, similarity: float) -> Column:
@@ -106,50 +115,45 @@ def _possible(n: Column, at: Column, other_n: Column, other_at: Column, similari
     return (F.least(n, other_n) >= F.greatest(n, other_n) * similarity - 1e-6) & (shared >= needed)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose sets have the similarity; `sets` holds `grams`, `digest` and `members`."""
+def _likely(pairs: DataFrame, profiles: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of keys (a, b) whose digests leave room for the similarity."""
     percent = round(100 * similarity)
 
     @F.pandas_udf("boolean")
     def may_match(a: pd.Series, b: pd.Series, n: pd.Series, m: pd.Series) -> pd.Series:
-        # Each bit that only one digest has stands for at least one n-gram that the other set lacks.
-        bits = [np.frombuffer(b"".join(x), "uint8").reshape(len(x), -1) for x in (a, b)] if len(a) else [np.zeros((0, 1), "uint8")] * 2
-        only = [np.bitwise_count(bits[i] & ~bits[1 - i]).sum(axis=1) for i in (0, 1)]
-        shared = np.minimum(n - only[0], m - only[1])
+        one, other = (np.frombuffer(b"".join(x), "uint8").reshape(-1, DIGEST_BITS // 8) for x in (a, b))
+        lacking = [np.bitwise_count(x & ~y).sum(axis=1, dtype="int64") for x, y in ((one, other), (other, one))]
+        shared = np.minimum(n - lacking[0], m - lacking[1])
         return 100 * shared >= percent * (n + m - shared)
 
+    sides = [profiles.select(F.col("key").alias(x), F.col("digest").alias(f"digest_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab"]
+    joined = pairs.join(sides[0], "a").join(sides[1], "b")
+    return joined.where(may_match("digest_a", "digest_b", "n_a", "n_b")).select("a", "b").distinct()
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """The pairs of keys (a, b) whose documents have the similarity, by the whole sets."""
+    percent = round(100 * similarity)
+
+    @F.pandas_udf("binary")
+    def members(texts: pd.Series) -> pd.Series:
+        # Five bytes of each hash tell the n-grams of two documents apart, and keep what is shuffled small.
+        return pd.Series([ngrams(text or "", size).view("uint8").reshape(-1, 8)[:, :5].tobytes() for text in texts], dtype=object)
+
     @F.pandas_udf("boolean")
     def match(a: pd.Series, b: pd.Series) -> pd.Series:
         found = []
         for one, other in zip(a, b):
-            x, y = np.frombuffer(one, "uint64"), np.frombuffer(other, "uint64")
+            x, y = (np.pad(np.frombuffer(s, "uint8").reshape(-1, 5), ((0, 0), (0, 3))).view("uint64").ravel() for s in (one, other))
             shared = len(np.intersect1d(x, y, assume_unique=True))
             found.append(100 * shared >= percent * (len(x) + len(y) - shared))
         return pd.Series(found, dtype=bool)
 
-    def side(name: str, *columns: str) -> DataFrame:
-        return sets.select(F.col("grams").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
-
-    likely = pairs.join(side("a", "digest", "n"), "a").join(side("b", "digest", "n"), "b")
-    likely = likely.where(may_match("digest_a", "digest_b", "n_a", "n_b")).select("a", "b")
-    return likely.join(side("a", "members"), "a").join(side("b", "members"), "b").where(match("members_a", "members_b")).select("a", "b")
-
-
-def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """The sets of n-grams of the documents in `wanted` (`key`, `grams`), with their digests."""
-
-    @F.pandas_udf("name long, n long, digest binary, members binary")
-    def build(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            found = ngrams(text or "", size)
-            bits = np.zeros(DIGEST_BITS, bool)
-            bits[(found % np.uint64(DIGEST_BITS)).astype("int64")] = True
-            rows.append((set_name(found), len(found), np.packbits(bits).tobytes(), found.tobytes()))
-        return pd.DataFrame(rows, columns=["name", "n", "digest", "members"])
-
-    built = docs.join(wanted, "key").select("grams", build("text").alias("set")).select("grams", "set.*")
-    return built.where("grams = name").drop("name").dropDuplicates(["grams"])  # a key may have several texts
+    pairs = stored(pairs, "ngram-pairs")
+    wanted = stored(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct(), "ngram-wanted")
+    sets = stored(docs.join(wanted, "key").select("key", members("text").alias("members")), "ngram-sets")
+    sides = [sets.select(F.col("key").alias(x), F.col("members").alias(f"members_{x}")) for x in "ab"]
+    return pairs.join(sides[0], "a").join(sides[1], "b").where(match("members_a", "members_b")).select("a", "b").distinct()
 
 
 def near_duplicates(
@@ -165,45 +169,42 @@ def near_duplicates(
     n-grams with it, which joins most groups with a number of pairs in proportion to their size. All remaining pairs between
     sets that are not yet in one component are verified after that, so no link is missed that would join two of them.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
     profiles = stored(_profiles(rows, size, similarity), "ngram-profiles")
-    members = profiles.select("key", "n", "grams")
-    distinct = members.where("grams is not null and key is not null").groupBy("grams").agg(F.min("key").alias("least"))
-
-    # N-grams in the prefixes of several sets, each with one set that is chosen among them by a hash.
-    grams = Window.partitionBy("gram")
-    prefixes = profiles.select("grams", "n", F.posexplode("prefix").alias("at", "gram"))
-    found = prefixes.withColumn("hub", F.min(F.struct(F.xxhash64("grams", "gram"), "grams", "n", "at")).over(grams))
-    found = found.withColumn("last", F.max("grams").over(grams)).withColumn("first", F.min("grams").over(grams))
-    shared = stored(found.where("first <> last").drop("first", "last"), "ngram-shared")
-
+    # Equal sets are known by the least of their keys.
+    named = profiles.where("grams is not null and key is not null").select("key", "grams")
+    leaders = named.groupBy("grams").agg(F.min("key").alias("leader"))
+
+    # N-grams in the prefixes of several sets.
+    gram = Window.partitionBy("gram")
+    prefixes = profiles.where("key is not null").select("key", F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("at", "gram"))
+    ends = {"first": F.min("key").over(gram), "last": F.max("key").over(gram)}
+    several = stored(prefixes.withColumns(ends).where("first <> last").drop("first", "last"), "ngram-several")
+    leader = named.join(leaders, "grams").select("key", "leader")
+    shared = stored(several.join(leader, "key").select("gram", F.col("leader").alias("key"), "n", "at").distinct(), "ngram-shared")
+
+    # Each set against a few of those that a hash picks among the sets with the same n-gram.
     hub = F.col("hub")
-    near = shared.where(F.col("grams") != hub["grams"])
-    near = near.where(_possible(F.col("n"), F.col("at"), hub["n"], hub["at"], similarity))
-    near = near.groupBy("grams", hub["grams"].alias("hub")).agg(F.count("*").alias("times"))
-    best = Window.partitionBy("grams").orderBy(F.desc("times"), "hub")
-    first_pairs = near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= hubs)
-    first_pairs = first_pairs.select(F.least("grams", "hub").alias("a"), F.greatest("grams", "hub").alias("b")).distinct()
-
-    wanted = distinct.join(shared.select("grams").distinct(), "grams").select("grams", F.col("least").alias("key"))
-    sets = stored(_sets(rows, wanted, size), "ngram-sets")
-    links = stored(_verified(first_pairs, sets, similarity), "ngram-links")
-    groups = stored(components(links), "ngram-groups")
-
-    # What is left: n-grams that still lie in more than one component.
-    labelled = shared.select("gram", "grams", "n", "at").join(groups.withColumnRenamed("node", "grams"), "grams", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "grams"))
-    apart = labelled.withColumn("least", F.min("component").over(grams)).withColumn("most", F.max("component").over(grams))
-    apart = stored(apart.where("least <> most").drop("least", "most"), "ngram-apart")
-    other = apart.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("grams", "n", "at", "component")))
-    pairs = apart.join(other, "gram").where("component < other_component")
-    pairs = pairs.where(_possible(F.col("n"), F.col("at"), F.col("other_n"), F.col("other_at"), similarity))
-    pairs = pairs.select(F.least("grams", "other_grams").alias("a"), F.greatest("grams", "other_grams").alias("b")).distinct()
-    more = stored(_verified(pairs.join(links, ["a", "b"], "left_anti"), sets, similarity), "ngram-links")
-
-    joined = components(links.union(more)).withColumnRenamed("node", "grams")
-    named = distinct.join(joined, "grams", "left").withColumn("component", F.coalesce("component", "grams"))
-    least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = named.join(least, "component").select("grams", "component_id")
-    result = members.join(named, "grams", "left")
-    return result.select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id"))
+    near = shared.withColumn("hub", F.min(F.struct(F.xxhash64("key", "gram"), "key", "n", "at")).over(gram))
+    near = near.where((F.col("key") != hub["key"]) & _possible(F.col("n"), F.col("at"), hub["n"], hub["at"], similarity))
+    near = near.groupBy("key", hub["key"].alias("hub")).agg(F.count("*").alias("times"))
+    best = Window.partitionBy("key").orderBy(F.desc("times"), "hub")
+    near = near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= hubs)
+    near = near.select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b"))
+    links = stored(_verified(_likely(near, profiles, similarity), rows, size, similarity), "ngram-links")
+    groups = components(links).withColumnRenamed("node", "key")
+
+    # What is left: n-grams whose sets are still in more than one component.
+    labelled = shared.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    ends = {"first": F.min("component").over(gram), "last": F.max("component").over(gram)}
+    apart = stored(labelled.withColumns(ends).where("first <> last").drop("first", "last"), "ngram-apart")
+    other = apart.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("key", "n", "at", "component")))
+    rest = apart.join(other, "gram").where("component < other_component")
+    rest = rest.where(_possible(F.col("n"), F.col("at"), F.col("other_n"), F.col("other_at"), similarity))
+    rest = rest.select(F.least("key", "other_key").alias("a"), F.greatest("key", "other_key").alias("b")).distinct()
+    more = _verified(_likely(rest, profiles, similarity), rows, size, similarity)
+
+    groups = components(links.union(more)).withColumnRenamed("node", "leader")
+    result = profiles.select("key", "n", "grams").join(leaders, "grams", "left").join(groups, "leader", "left")
+    component = F.coalesce("component", "leader", "key").alias("component_id")
+    return result.select(F.col("key").alias(key), F.col("n").alias("n_shingles"), component)

@@ -15,7 +15,7 @@ from shelfspark.llm.stored import stored
 
 #: Words are counted in so many buckets, which bounds the table of their frequencies. The order that follows from it
 #: decides how fast the join is, not what it finds.
-FREQUENCY_BUCKETS = 1 << 14
+FREQUENCY_BUCKETS = 1 << 16
 
 
 def _words(line: Column) -> Column:
@@ -49,57 +49,93 @@ def _similar(shared: Column, n: Column, m: Column, similarity: float) -> Column:
     return 100 * shared >= percent * (n + m - shared)
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Those of the pairs (later, earlier) whose lines are similar; only the later line's id is returned."""
-    sides = [lines.select(F.col("line_id").alias(side), _words(F.col("line")).alias(f"{side}_words")) for side in ("later", "earlier")]
-    joined = pairs.join(sides[0], "later").join(sides[1], "earlier")
-    shared = F.size(F.array_intersect("later_words", "earlier_words"))
-    return joined.where(_similar(shared, F.size("later_words"), F.size("earlier_words"), similarity)).select("later").distinct()
+def _digest(words: Column) -> list[Column]:
+    """Two numbers with one bit per word; bits that only one line has stand for words which the other lacks."""
+
+    def bits(half: int) -> Column:
+        def add(bits: Column, w: Column) -> Column:
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))
+            return F.when(w.bitwiseAND(F.lit(64)) == 64 * half, bits.bitwiseOR(bit)).otherwise(bits)
+
+        return F.aggregate(words, F.lit(0).cast("long"), add)
+
+    return [bits(half).alias(f"bits{half}") for half in range(2)]
+
+
+LINE = ("key", "at")
+
+
+def _side(lines: DataFrame, side: str, *columns: str | Column) -> DataFrame:
+    """The lines with their place, and other columns, named after the side of a pair on which they stand."""
+    rows = lines.select(*LINE, *columns)
+    return rows.toDF(*(f"{side}_{c}" for c in rows.columns))
+
+
+def _joined(pairs: DataFrame, lines: DataFrame, *columns: str | Column) -> DataFrame:
+    for side in ("later", "early"):
+        pairs = pairs.join(_side(lines, side, *columns), [f"{side}_{c}" for c in LINE])
+    return pairs
+
+
+def _verified(pairs: DataFrame, digests: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Of pairs of lines, given by their places: those later ones that are similar to the early one."""
+
+    def lacking(one: str, other: str) -> Column:
+        halves = [F.bit_count(F.col(f"{one}_bits{h}").bitwiseAND(F.bitwise_not(f"{other}_bits{h}"))) for h in range(2)]
+        return F.col(f"{one}_n") - halves[0] - halves[1]
+
+    likely = _joined(pairs, digests, "n", "bits0", "bits1")
+    most = F.least(lacking("later", "early"), lacking("early", "later"))
+    likely = likely.where(_similar(most, F.col("later_n"), F.col("early_n"), similarity)).select(pairs.columns)
+    compared = _joined(likely, lines, "line").withColumns({side: _words(F.col(f"{side}_line")) for side in ("later", "early")})
+    similar = _similar(F.size(F.array_intersect("later", "early")), F.size("later"), F.size("early"), similarity)
+    return compared.where(similar).select("later_key", "later_at").distinct().toDF(*LINE)
 
 
 def repeated_lines(docs: DataFrame, similarity: float, least_words: int) -> DataFrame:
     """Of the documents (`key`, `text`): the lines to remove, as one array of line numbers (`lines`) per key."""
     lines = docs.select("key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    long_enough = F.length(F.col("line")) - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1 >= least_words
-    lines = lines.where(long_enough).withColumn("line_id", F.xxhash64("line"))
+    spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
+    lines = lines.where(spaces + 1 >= least_words).withColumn("line_id", F.xxhash64("line"))
 
     # Equal lines count once, at their first place.
-    first = F.min(F.struct("key", "at"))
-    unique = stored(lines.groupBy("line_id").agg(first.alias("place"), F.first("line").alias("line")), "lines-unique")
-    ranks = _ranks(docs)
-    ordered = unique.select("line_id", "place", _rare_first(_words(F.col("line")), ranks).alias("words"))
-    ordered = ordered.withColumn("n", F.size("words")).where(F.col("n") > 0)
+    first = lines.groupBy("line_id").agg(F.min(F.struct(*LINE)).alias("place"), F.first("line").alias("line"))
+    unique = stored(first.select("line_id", "place.*", "line"), "lines-unique")
+    words = unique.select(*LINE, _rare_first(_words(F.col("line")), _ranks(docs)).alias("words"))
+    words = words.withColumn("n", F.size("words")).where(F.col("n") > 0)
     keep = F.col("n") - F.ceil(F.col("n") * similarity - 1e-9).cast("int") + 1
-    prefixes = ordered.select("line_id", "place", "n", F.posexplode(F.slice("words", F.lit(1), keep)).alias("rank", "word"))
+    prefixes = words.select(*LINE, "n", F.posexplode(F.slice("words", F.lit(1), keep)).alias("rank", "word"))
 
     # Words in the prefixes of several lines, each with the earliest of these lines.
     by_word = Window.partitionBy("word")
-    found = prefixes.withColumn("early", F.min(F.struct("place", "line_id", "n", "rank")).over(by_word))
+    found = prefixes.withColumn("early", F.min(F.struct(*LINE, "n", "rank")).over(by_word))
     found = found.withColumn("times", F.count("*").over(by_word)).where("times > 1").drop("times")
     shared = stored(found, "lines-shared")
+    digests = stored(words.select(*LINE, "n", *_digest(F.col("words"))), "lines-digests")
 
     def possible(n: Column, rank: Column, m: Column, other_rank: Column) -> Column:
         common = F.least(rank, other_rank) + F.least(n - rank, m - other_rank)
         return (F.least(n, m) >= F.greatest(n, m) * similarity - 1e-6) & _similar(common, n, m, similarity)
 
-    early = F.col("early")
-    pairs = shared.where(F.col("line_id") != early["line_id"])
-    pairs = pairs.where(possible(F.col("n"), F.col("rank"), early["n"], early["rank"]))
-    pairs = pairs.select(F.col("line_id").alias("later"), early["line_id"].alias("earlier")).distinct()
-    removed = stored(_verified(pairs, unique, similarity), "lines-removed")
+    def pairs_of(rows: DataFrame, early: dict[str, Column]) -> DataFrame:
+        rows = rows.where(F.struct(early["key"], early["at"]) < F.struct(*LINE))
+        rows = rows.where(possible(F.col("n"), F.col("rank"), early["n"], early["rank"]))
+        named = [*(F.col(c).alias(f"later_{c}") for c in LINE), *(early[c].alias(f"early_{c}") for c in LINE)]
+        return rows.select(*named).distinct()
+
+    columns = (*LINE, "n", "rank")
+    pairs = pairs_of(shared, {c: F.col("early")[c] for c in columns})
+    removed = stored(_verified(pairs, digests, unique, similarity), "lines-removed")
 
     # The lines that are left are compared with all earlier lines that share a word of the prefixes.
-    left = shared.join(removed, F.col("line_id") == F.col("later"), "left_anti").drop("early")
-    others = shared.select("word", *(F.col(c).alias(f"other_{c}") for c in ("line_id", "place", "n", "rank")))
-    rest = left.join(others, "word").where("other_place < place")
-    rest = rest.where(possible(F.col("n"), F.col("rank"), F.col("other_n"), F.col("other_rank")))
-    rest = rest.select(F.col("line_id").alias("later"), F.col("other_line_id").alias("earlier")).distinct()
-    removed = removed.union(_verified(rest.join(pairs, ["later", "earlier"], "left_anti"), unique, similarity))
-
-    gone = removed.select(F.col("later").alias("line_id"), F.lit(True).alias("gone"))
-    places = unique.select("line_id", "place").join(gone, "line_id", "left")
-    listed = lines.select("line_id", "key", "at").join(places, "line_id")
-    listed = listed.where(F.col("gone") | (F.struct("key", "at") != F.col("place")))
+    left = shared.drop("early").join(removed, [*LINE], "left_anti")
+    others = shared.select("word", *(F.col(c).alias(f"other_{c}") for c in columns))
+    rest = pairs_of(left.join(others, "word"), {c: F.col(f"other_{c}") for c in columns})
+    removed = removed.union(_verified(rest, digests, unique, similarity))
+
+    places = unique.select("line_id", *LINE).join(removed.withColumn("gone", F.lit(True)), [*LINE], "left")
+    places = places.select("line_id", F.struct(*LINE).alias("place"), "gone")
+    listed = lines.select("line_id", *LINE).join(places, "line_id").where(F.col("gone") | (F.struct(*LINE) != F.col("place")))
     return listed.groupBy("key").agg(F.collect_set("at").alias("lines"))
 
 

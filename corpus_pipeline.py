@@ -22,7 +22,7 @@ LEAST_QUALITY = 0.5
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the quality labels takes for poor."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    model = quality_classifier.fit_quality(docs, labels, ~queries.HELD_OUT)
+    model = quality_classifier.fit_quality(docs, labels, ~queries.held_out())
     scored = quality_classifier.score_quality(docs, model, score="_score")
     return scored.where(F.col("_score") >= LEAST_QUALITY).select(docs.columns)
 

@@ -96,14 +96,15 @@ def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-#: Documents whose labels are kept back to test the quality classifier.
-HELD_OUT = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+def held_out() -> Column:
+    """Whether a document's label is kept back to test the quality classifier."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> quality_classifier.QualityModel:
     """Train the quality classifier on labelled documents that are not held out."""
     labels = _table(spark, data_dir, "labels")
-    return quality_classifier.fit_quality(_table(spark, data_dir, "documents"), labels, ~HELD_OUT)
+    return quality_classifier.fit_quality(_table(spark, data_dir, "documents"), labels, ~held_out())
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,7 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_model(spark, data_dir)
     scored = quality_classifier.score_quality(_table(spark, data_dir, "documents").select("doc_id", "text"), model)
     good = (F.col("score") >= 0.7).cast("int")
-    return scored.select("doc_id", HELD_OUT.alias("held_out"), "score", good.alias("predicted"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", good.alias("predicted"))
 
 
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from shelfspark.llm.stored import stored
 
 #: Words are counted in so many buckets, which bounds the table of their frequencies. The order that follows from it
 #: decides how fast the join is, not what it finds.
-FREQUENCY_BUCKETS = 1 << 16
+FREQUENCY_BUCKETS = 1 << 18
 
 
 def _words(line: Column) -> Column:
@@ -28,9 +28,9 @@ def _bucket(word: Column) -> Column:
     return word.bitwiseAND(F.lit(FREQUENCY_BUCKETS - 1)).cast("int")
 
 
-def _ranks(docs: DataFrame) -> Column:
+def _ranks(lines: DataFrame) -> Column:
     """A table of how frequent the words of each bucket are, as a constant; only the counts reach the driver."""
-    words = docs.select(F.explode(F.split(F.lower(F.translate("text", "\n\t", "  ")), " ")).alias("word"))
+    words = lines.select(F.explode(F.split(F.lower(F.replace("line", F.lit("\t"), F.lit(" "))), " ")).alias("word"))
     counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count().collect()
     ranks = [0] * FREQUENCY_BUCKETS
     for row in counts:
@@ -41,7 +41,7 @@ def _ranks(docs: DataFrame) -> Column:
 def _rare_first(words: Column, ranks: Column) -> Column:
     """The words' hashes, below the frequency of their bucket, in ascending order."""
     low = F.lit((1 << 55) - 1)
-    return F.array_sort(F.transform(words, lambda w: F.shiftleft(F.get(ranks, _bucket(w)), 55).bitwiseOR(w.bitwiseAND(low))))
+    return F.sort_array(F.transform(words, lambda w: F.shiftleft(F.get(ranks, _bucket(w)), 55).bitwiseOR(w.bitwiseAND(low))))
 
 
 def _similar(shared: Column, n: Column, m: Column, similarity: float) -> Column:
@@ -49,45 +49,38 @@ def _similar(shared: Column, n: Column, m: Column, similarity: float) -> Column:
     return 100 * shared >= percent * (n + m - shared)
 
 
-def _digest(words: Column) -> list[Column]:
-    """Two numbers with one bit per word; bits that only one line has stand for words which the other lacks."""
-
-    def bits(half: int) -> Column:
-        def add(bits: Column, w: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))
-            return F.when(w.bitwiseAND(F.lit(64)) == 64 * half, bits.bitwiseOR(bit)).otherwise(bits)
-
-        return F.aggregate(words, F.lit(0).cast("long"), add)
-
-    return [bits(half).alias(f"bits{half}") for half in range(2)]
+def _digest(words: Column) -> Column:
+    """A number with one bit per word; bits that only one line has stand for words which the other lacks."""
+    one = F.lit(1).cast("long")
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(F.call_function("shiftleft", one, (w % 64 + 64).cast("int") % 64)))
 
 
 LINE = ("key", "at")
+#: What the rows of the join tell of a line: its place, its number of words, the word's rank in it, and its digest.
+ENTRY = (*LINE, "n", "rank", "bits")
 
 
-def _side(lines: DataFrame, side: str, *columns: str | Column) -> DataFrame:
-    """The lines with their place, and other columns, named after the side of a pair on which they stand."""
-    rows = lines.select(*LINE, *columns)
-    return rows.toDF(*(f"{side}_{c}" for c in rows.columns))
+def _possible(one: dict[str, Column], other: dict[str, Column], similarity: float) -> Column:
+    """Whether two lines can be similar, if the word by which they were joined is the first that they share.
 
+    Then all they share lies from there on. Every similar pair is also joined by its first shared word, so none is lost.
+    """
+    n, m = one["n"], other["n"]
 
-def _joined(pairs: DataFrame, lines: DataFrame, *columns: str | Column) -> DataFrame:
-    for side in ("later", "early"):
-        pairs = pairs.join(_side(lines, side, *columns), [f"{side}_{c}" for c in LINE])
-    return pairs
-
+    def lacking(a: dict[str, Column], b: dict[str, Column]) -> Column:
+        return F.bit_count(a["bits"].bitwiseAND(F.bitwise_not(b["bits"])))
 
-def _verified(pairs: DataFrame, digests: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Of pairs of lines, given by their places: those later ones that are similar to the early one."""
+    from_there = F.least(n - one["rank"], m - other["rank"])
+    by_digest = F.least(n - lacking(one, other), m - lacking(other, one))
+    return _similar(from_there, n, m, similarity) & _similar(by_digest, n, m, similarity)
 
-    def lacking(one: str, other: str) -> Column:
-        halves = [F.bit_count(F.col(f"{one}_bits{h}").bitwiseAND(F.bitwise_not(f"{other}_bits{h}"))) for h in range(2)]
-        return F.col(f"{one}_n") - halves[0] - halves[1]
 
-    likely = _joined(pairs, digests, "n", "bits0", "bits1")
-    most = F.least(lacking("later", "early"), lacking("early", "later"))
-    likely = likely.where(_similar(most, F.col("later_n"), F.col("early_n"), similarity)).select(pairs.columns)
-    compared = _joined(likely, lines, "line").withColumns({side: _words(F.col(f"{side}_line")) for side in ("later", "early")})
+def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Of pairs of lines, given by their places: those later ones that are similar to the early one."""
+    for side in ("later", "early"):
+        named = lines.select(*(F.col(c).alias(f"{side}_{c}") for c in (*LINE, "line")))
+        pairs = pairs.join(named, [f"{side}_{c}" for c in LINE])
+    compared = pairs.withColumns({side: _words(F.col(f"{side}_line")) for side in ("later", "early")})
     similar = _similar(F.size(F.array_intersect("later", "early")), F.size("later"), F.size("early"), similarity)
     return compared.where(similar).select("later_key", "later_at").distinct().toDF(*LINE)
 
@@ -99,44 +92,40 @@ def repeated_lines(docs: DataFrame, similarity: float, least_words: int) -> Data
     lines = lines.where(spaces + 1 >= least_words).withColumn("line_id", F.xxhash64("line"))
 
     # Equal lines count once, at their first place.
-    first = lines.groupBy("line_id").agg(F.min(F.struct(*LINE)).alias("place"), F.first("line").alias("line"))
-    unique = stored(first.select("line_id", "place.*", "line"), "lines-unique")
-    words = unique.select(*LINE, _rare_first(_words(F.col("line")), _ranks(docs)).alias("words"))
+    first = lines.groupBy("line_id").agg(F.min(F.struct(*LINE)).alias("place"), F.first("line").alias("line"), F.count("*").alias("times"))
+    unique = stored(first.select("line_id", "place.*", "line", "times"), "lines-unique")
+    words = unique.select(*LINE, _rare_first(_words(F.col("line")), _ranks(unique)).alias("words"))
     words = words.withColumn("n", F.size("words")).where(F.col("n") > 0)
     keep = F.col("n") - F.ceil(F.col("n") * similarity - 1e-9).cast("int") + 1
-    prefixes = words.select(*LINE, "n", F.posexplode(F.slice("words", F.lit(1), keep)).alias("rank", "word"))
+    prefix = F.posexplode(F.slice("words", F.lit(1), keep)).alias("rank", "word")
+    prefixes = words.select(*LINE, "n", _digest(F.col("words")).alias("bits"), prefix)
 
     # Words in the prefixes of several lines, each with the earliest of these lines.
     by_word = Window.partitionBy("word")
-    found = prefixes.withColumn("early", F.min(F.struct(*LINE, "n", "rank")).over(by_word))
+    found = prefixes.withColumn("early", F.min(F.struct(*ENTRY)).over(by_word))
     found = found.withColumn("times", F.count("*").over(by_word)).where("times > 1").drop("times")
     shared = stored(found, "lines-shared")
-    digests = stored(words.select(*LINE, "n", *_digest(F.col("words"))), "lines-digests")
-
-    def possible(n: Column, rank: Column, m: Column, other_rank: Column) -> Column:
-        common = F.least(rank, other_rank) + F.least(n - rank, m - other_rank)
-        return (F.least(n, m) >= F.greatest(n, m) * similarity - 1e-6) & _similar(common, n, m, similarity)
 
     def pairs_of(rows: DataFrame, early: dict[str, Column]) -> DataFrame:
         rows = rows.where(F.struct(early["key"], early["at"]) < F.struct(*LINE))
-        rows = rows.where(possible(F.col("n"), F.col("rank"), early["n"], early["rank"]))
+        rows = rows.where(_possible({c: F.col(c) for c in ENTRY}, early, similarity))
         named = [*(F.col(c).alias(f"later_{c}") for c in LINE), *(early[c].alias(f"early_{c}") for c in LINE)]
         return rows.select(*named).distinct()
 
-    columns = (*LINE, "n", "rank")
-    pairs = pairs_of(shared, {c: F.col("early")[c] for c in columns})
-    removed = stored(_verified(pairs, digests, unique, similarity), "lines-removed")
+    pairs = pairs_of(shared, {c: F.col("early")[c] for c in ENTRY})
+    removed = stored(_verified(pairs, unique, similarity), "lines-removed")
 
     # The lines that are left are compared with all earlier lines that share a word of the prefixes.
     left = shared.drop("early").join(removed, [*LINE], "left_anti")
-    others = shared.select("word", *(F.col(c).alias(f"other_{c}") for c in columns))
-    rest = pairs_of(left.join(others, "word"), {c: F.col(f"other_{c}") for c in columns})
-    removed = removed.union(_verified(rest, digests, unique, similarity))
+    others = shared.select("word", *(F.col(c).alias(f"other_{c}") for c in ENTRY))
+    rest = stored(pairs_of(left.join(others, "word"), {c: F.col(f"other_{c}") for c in ENTRY}), "lines-pairs")
+    removed = removed.union(_verified(rest, unique, similarity))
 
-    places = unique.select("line_id", *LINE).join(removed.withColumn("gone", F.lit(True)), [*LINE], "left")
-    places = places.select("line_id", F.struct(*LINE).alias("place"), "gone")
+    places = unique.select("line_id", *LINE, "times").join(removed.withColumn("gone", F.lit(True)), [*LINE], "left")
+    places = places.where(F.col("gone") | (F.col("times") > 1)).select("line_id", F.struct(*LINE).alias("place"), "gone")
+    places = stored(places, "lines-places")
     listed = lines.select("line_id", *LINE).join(places, "line_id").where(F.col("gone") | (F.struct(*LINE) != F.col("place")))
-    return listed.groupBy("key").agg(F.collect_set("at").alias("lines"))
+    return stored(listed.groupBy("key").agg(F.collect_set("at").alias("lines")), "lines-repeated")
 
 
 def remove_repeated_lines(

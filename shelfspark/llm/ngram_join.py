@@ -106,11 +106,11 @@ def _profiles(docs: DataFrame, size: int, similarity: float) -> DataFrame:
 
 
 def _possible(n: Column, at: Column, other_n: Column, other_at: Column, similarity: float) -> Column:
-    """Whether two sets can be similar enough by their sizes and by the places of an n-gram that they share.
+    """Whether two sets can be similar enough, if the n-gram at these places is the first that they share.
 
-    What they share lies either before those places or behind them.
+    Then all they share lies from there on. Similar sets are also joined by their first shared n-gram, so none is lost.
     """
-    shared = F.least(at, other_at) + 1 + F.least(n - at, other_n - other_at) - 1
+    shared = F.least(n - at, other_n - other_at)
     needed = (n + other_n) * (similarity / (1 + similarity)) - 1e-6
     return (F.least(n, other_n) >= F.greatest(n, other_n) * similarity - 1e-6) & (shared >= needed)
 

@@ -7,6 +7,7 @@ inference, and so that a missing or renamed column fails at read time.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DoubleType,
@@ -79,6 +80,15 @@ COMMANDS = _schema(
     ("days", I), ("quantity", L), ("shelf_location", S),
 )
 
+CATEGORIES = _schema(("category_id", L), ("name", S), ("description", S))
+
+BOOK_CATEGORIES = _schema(("book_id", L), ("category_id", L))
+
+STUDENT_EDITS = _schema(
+    ("seq", L), ("ts", TS), ("op", S), ("student_id", L), ("full_name", S), ("email", S),
+    ("department", S), ("level", S), ("set_fields", ArrayType(S)),
+)
+
 RAW_FEEDS = ("books", "ratings", "tags", "book_tags", "to_read")
 
 OPERATIONAL = ("book_catalog", "book_analytics", "inventory", "students", "loans")
@@ -95,4 +105,7 @@ SCHEMAS: dict[str, StructType] = {
     "students": STUDENTS,
     "loans": LOANS,
     "commands": COMMANDS,
+    "categories": CATEGORIES,
+    "book_categories": BOOK_CATEGORIES,
+    "student_edits": STUDENT_EDITS,
 }

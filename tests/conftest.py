@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 TABLES = (
     "books", "ratings", "to_read", "tags", "book_tags", "book_catalog", "book_analytics",
-    "inventory", "students", "loans", "commands",
+    "inventory", "students", "loans", "commands", "categories", "book_categories", "student_edits",
 )
 
 

@@ -55,6 +55,13 @@ def _digest(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(F.call_function("shiftleft", one, (w % 64 + 64).cast("int") % 64)))
 
 
+def _entry(words: Column, similarity: float) -> Column:
+    """The number of words, their digest, and the rare ones of which similar lines share at least one."""
+    n = F.size(words)
+    keep = n - F.ceil(n * similarity - 1e-9).cast("int") + 1
+    return F.struct(n.alias("n"), _digest(words).alias("bits"), F.slice(words, F.lit(1), keep).alias("prefix"))
+
+
 LINE = ("key", "at")
 #: What the rows of the join tell of a line: its place, its number of words, the word's rank in it, and its digest.
 ENTRY = (*LINE, "n", "rank", "bits")
@@ -94,11 +101,10 @@ def repeated_lines(docs: DataFrame, similarity: float, least_words: int) -> Data
     # Equal lines count once, at their first place.
     first = lines.groupBy("line_id").agg(F.min(F.struct(*LINE)).alias("place"), F.first("line").alias("line"), F.count("*").alias("times"))
     unique = stored(first.select("line_id", "place.*", "line", "times"), "lines-unique")
-    words = unique.select(*LINE, _rare_first(_words(F.col("line")), _ranks(unique)).alias("words"))
-    words = words.withColumn("n", F.size("words")).where(F.col("n") > 0)
-    keep = F.col("n") - F.ceil(F.col("n") * similarity - 1e-9).cast("int") + 1
-    prefix = F.posexplode(F.slice("words", F.lit(1), keep)).alias("rank", "word")
-    prefixes = words.select(*LINE, "n", _digest(F.col("words")).alias("bits"), prefix)
+    words = _rare_first(_words(F.col("line")), _ranks(unique))
+    # The words are bound inside one expression, so that they are hashed and sorted once for all that is made of them.
+    described = unique.select(*LINE, F.inline(F.transform(F.array(words), lambda w: _entry(w, similarity))))
+    prefixes = described.select(*LINE, "n", "bits", F.posexplode("prefix").alias("rank", "word"))
 
     # Words in the prefixes of several lines, each with the earliest of these lines.
     by_word = Window.partitionBy("word")
@@ -112,7 +118,7 @@ def repeated_lines(docs: DataFrame, similarity: float, least_words: int) -> Data
         named = [*(F.col(c).alias(f"later_{c}") for c in LINE), *(early[c].alias(f"early_{c}") for c in LINE)]
         return rows.select(*named).distinct()
 
-    pairs = pairs_of(shared, {c: F.col("early")[c] for c in ENTRY})
+    pairs = stored(pairs_of(shared, {c: F.col("early")[c] for c in ENTRY}), "lines-first-pairs")
     removed = stored(_verified(pairs, unique, similarity), "lines-removed")
 
     # The lines that are left are compared with all earlier lines that share a word of the prefixes.

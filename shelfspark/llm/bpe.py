@@ -45,9 +45,11 @@ class Vocabulary:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        # The lengths of the tokens that can end where a text has these last four bytes, longest first.
         lengths: dict[bytes, set[int]] = {}
         for token in ranks:
-            lengths.setdefault(token[-2:], {1}).add(len(token))
+            if len(token) >= 4:
+                lengths.setdefault(token[-4:], {n for n in (1, 2, 3) if token[-n:] in ranks}).add(len(token))
         self.lengths = {ending: tuple(sorted(found, reverse=True)) for ending, found in lengths.items()}
         self._pairs: dict[tuple[int, int], bool] = {}
         self._prefixes: dict[bytes, int] = {}
@@ -67,13 +69,15 @@ class Vocabulary:
         if len(self._pairs) >= 2 * MEMO_ENTRIES:
             self._pairs.clear()
         pair = [self.tokens[left], self.tokens[right]] if left >= 0 else [self.tokens[right]]
-        known = self._pairs[left, right] = self.merge(b"".join(pair)) == pair
+        joined = b"".join(pair)
+        # What is a token as a whole merges into that token.
+        known = self._pairs[left, right] = len(pair) == 1 if joined in self.ranks else self.merge(joined) == pair
         return known
 
     def last_token(self, data: bytes, end: int, before: Callable[[int], int]) -> int:
         """The last token of the first `end` bytes; `before(n)` gives that of the first n bytes, for n < end."""
         ranks, pairs = self.ranks, self._pairs
-        for length in self.lengths.get(data[end - 2 : end] if end > 1 else data[:1], (1,)):
+        for length in self.lengths.get(data[max(end - 4, 0) : end], (3, 2, 1)):
             if length <= end and (token := ranks.get(data[end - length : end])) is not None:
                 left = before(end - length) if length < end else -1
                 valid = pairs.get((left, token))

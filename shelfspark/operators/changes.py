@@ -129,9 +129,10 @@ def apply_returns(commands: DataFrame, loans: DataFrame, inventory: DataFrame) -
         F.col("return_date").isNotNull().alias("_closed"),
     )
     j = req.join(known, "loan_id", "left")
-    first = Window.partitionBy("loan_id").orderBy("seq")
     eligible = F.col("loan_id").isNotNull() & F.col("_known").isNotNull() & ~F.col("_closed")
-    # A loan is returned a handful of times at most, so the per-loan window stays small.
+    # A loan is returned a handful of times at most, so the per-loan window stays small; returns that cannot be
+    # accepted, such as all those without a loan id, are spread by their own number.
+    first = Window.partitionBy("loan_id", F.when(~eligible, F.col("seq"))).orderBy("seq")
     j = j.withColumn("_nth", F.when(eligible, F.row_number().over(first)))
     reason = (
         F.when(F.col("loan_id").isNull(), F.lit("missing_id"))

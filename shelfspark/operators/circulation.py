@@ -16,7 +16,7 @@ from shelfspark.functions.dates import date_lit
 from shelfspark.functions.scores import LEVEL_LOW
 from shelfspark.operators import rankings, stats
 from shelfspark.operators.catalog import book_view
-from shelfspark.operators.onerow import side_by_side
+from shelfspark.operators.onerow import merge_rows
 
 UNKNOWN_STUDENT = "Étudiant inconnu"
 UNKNOWN_BOOK = "Livre inconnu"
@@ -97,32 +97,22 @@ def librarian_kpis(
     catalog: DataFrame, inventory: DataFrame, students: DataFrame, loans: DataFrame, as_of
 ) -> DataFrame:
     """One row of librarian counters; each table is scanned once by a conditional aggregate."""
-    inv = inventory.agg(
-        F.coalesce(F.sum("quantity"), F.lit(0)).alias("copies"),
-        F.coalesce(F.sum("available_quantity"), F.lit(0)).alias("available"),
-        F.count_if(F.col("available_quantity") <= 1).alias("low"),
-        F.count_if(F.col("available_quantity") <= 0).alias("out"),
-    )
-    ln = loans.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(is_open()).alias("active"),
-        F.count_if(~is_open()).alias("returned"),
-        F.count_if(is_overdue(as_of)).alias("late"),
-    )
-    row = side_by_side(
-        [
-            ("total_book_titles", catalog.agg(F.count(F.lit(1)))),
-            ("total_book_copies", inv.select("copies")),
-            ("available_books", inv.select("available")),
-            ("total_loans", ln.select("total")),
-            ("active_loans", ln.select("active")),
-            ("returned_loans", ln.select("returned")),
-            ("late_loans", ln.select("late")),
-            ("total_students", students.agg(F.count(F.lit(1)))),
-            ("low_stock_books", inv.select("low")),
-            ("out_of_stock_books", inv.select("out")),
-        ]
-    )
+    row = merge_rows([
+        catalog.agg(F.count(F.lit(1)).alias("total_book_titles")),
+        inventory.agg(
+            F.coalesce(F.sum("quantity"), F.lit(0)).alias("total_book_copies"),
+            F.coalesce(F.sum("available_quantity"), F.lit(0)).alias("available_books"),
+            F.count_if(F.col("available_quantity") <= 1).alias("low_stock_books"),
+            F.count_if(F.col("available_quantity") <= 0).alias("out_of_stock_books"),
+        ),
+        loans.agg(
+            F.count(F.lit(1)).alias("total_loans"),
+            F.count_if(is_open()).alias("active_loans"),
+            F.count_if(~is_open()).alias("returned_loans"),
+            F.count_if(is_overdue(as_of)).alias("late_loans"),
+        ),
+        students.agg(F.count(F.lit(1)).alias("total_students")),
+    ])
     return row.select(
         "total_book_titles", "total_book_copies", "available_books",
         F.greatest(F.col("total_book_copies") - F.col("available_books"), F.lit(0)).alias("borrowed_books"),
@@ -142,23 +132,16 @@ def library_summary(
     catalog: DataFrame, inventory: DataFrame, students: DataFrame, loans: DataFrame
 ) -> DataFrame:
     """One row for the public dashboard: catalog, stocked titles, copies, students, loans."""
-    inv = inventory.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum("quantity"), F.lit(0)).alias("copies"),
-        F.coalesce(F.sum("available_quantity"), F.lit(0)).alias("available"),
-    )
-    ln = loans.agg(F.count(F.lit(1)).alias("total"), F.count_if(is_open()).alias("active"))
-    row = side_by_side(
-        [
-            ("catalog_books", catalog.agg(F.count(F.lit(1)))),
-            ("stocked_titles", inv.select("rows")),
-            ("total_copies", inv.select("copies")),
-            ("available_copies", inv.select("available")),
-            ("students", students.agg(F.count(F.lit(1)))),
-            ("total_loans", ln.select("total")),
-            ("active_loans", ln.select("active")),
-        ]
-    )
+    row = merge_rows([
+        catalog.agg(F.count(F.lit(1)).alias("catalog_books")),
+        inventory.agg(
+            F.count(F.lit(1)).alias("stocked_titles"),
+            F.coalesce(F.sum("quantity"), F.lit(0)).alias("total_copies"),
+            F.coalesce(F.sum("available_quantity"), F.lit(0)).alias("available_copies"),
+        ),
+        students.agg(F.count(F.lit(1)).alias("students")),
+        loans.agg(F.count(F.lit(1)).alias("total_loans"), F.count_if(is_open()).alias("active_loans")),
+    ])
     return row.select(
         "catalog_books", "stocked_titles", "total_copies", "available_copies",
         F.greatest(F.col("total_copies") - F.col("available_copies"), F.lit(0)).alias("borrowed_copies"),
@@ -261,6 +244,7 @@ def refresh_local_analytics(
     keys = catalog.select("book_id")
     if books is not None:
         keys = keys.join(books.select("book_id").distinct(), "book_id", "left_semi")
+        loans = loans.join(keys, "book_id", "left_semi")
     marked = analytics.withColumn("_has_row", F.lit(True))
     fresh = refreshed_rows(keys, marked, loans)
     kept = analytics.join(keys, "book_id", "left_anti").select(*ANALYTICS_COLUMNS)

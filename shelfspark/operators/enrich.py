@@ -75,12 +75,15 @@ ML_DATASET_COLUMNS = [
 ]
 
 
-def ml_popularity_dataset(enriched: DataFrame) -> DataFrame:
-    """Enriched books labelled with the corpus popularity score and its fixed-threshold level."""
+def ml_popularity_dataset(enriched: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Enriched books labelled with the corpus popularity score and its fixed-threshold level.
+
+    ``also`` names further columns of the enriched books to carry along.
+    """
     return (
         enriched.withColumn("popularity_score", scores.popularity_score())
         .withColumn("popularity_level", scores.popularity_level())
-        .select(*ML_DATASET_COLUMNS)
+        .select(*ML_DATASET_COLUMNS, *also)
     )
 
 
@@ -114,15 +117,12 @@ def top_tags_per_book(weights: DataFrame, k: int = 8) -> DataFrame:
     )
 
 
-def recommendation_catalog(
-    ml_dataset: DataFrame, enriched: DataFrame, weights: DataFrame, k: int = 8
-) -> DataFrame:
+def recommendation_catalog(enriched: DataFrame, weights: DataFrame, k: int = 8) -> DataFrame:
     """One nested record per book: the ML dataset, the external id and its top-``k`` tags."""
     tags = top_tags_per_book(weights, k)
-    ext = enriched.select("book_id", "goodreads_book_id")
     empty = F.array().cast("array<struct<tag_name:string,tag_weight:bigint>>")
     return (
-        ml_dataset.join(ext, "book_id", "left")
+        ml_popularity_dataset(enriched, also=("goodreads_book_id",))
         .join(tags, "book_id", "left")
         .select(
             "book_id",

@@ -7,7 +7,7 @@ no Cartesian product and every table is scanned once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,20 @@ def side_by_side(parts: list[tuple[str, DataFrame]], dtype: str = "bigint") -> D
     )
 
 
+def merge_rows(parts: list[DataFrame], dtype: str = "bigint") -> DataFrame:
+    """Put the columns of several one-row aggregates into a single row; each aggregate is computed once.
+
+    Every DataFrame in ``parts`` must have exactly one row, and no column name may occur twice.
+    """
+    stacked = None
+    for df in parts:
+        entries = [F.struct(F.lit(c).alias("_name"), F.col(c).cast(dtype).alias("_value")) for c in df.columns]
+        rows = df.select(F.inline(F.array(*entries)))
+        stacked = rows if stacked is None else stacked.unionByName(rows)
+    names = [c for df in parts for c in df.columns]
+    return stacked.agg(*[F.max(F.when(F.col("_name") == F.lit(c), F.col("_value"))).alias(c) for c in names])
+
+
 def long_form(
     row: DataFrame, columns: list[str], section: str, item_as_name: bool = True, value_type: str = "bigint"
 ) -> DataFrame:
@@ -48,7 +62,3 @@ def long_form(
         F.col("_e.item").alias("item"),
         F.col("_e.value").alias("value"),
     )
-
-
-def zero_if_null(col: str) -> Column:
-    return F.coalesce(F.col(col), F.lit(0))

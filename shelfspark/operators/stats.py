@@ -67,30 +67,20 @@ def rating_reach(ratings: DataFrame) -> DataFrame:
     )
 
 
-def rating_reach_approx(ratings: DataFrame, rsd: float = 0.01, exact_up_to: int = 1000) -> DataFrame:
-    """As rating_reach, with distinct raters estimated by HyperLogLog++ for large books.
+def rating_reach_approx(ratings: DataFrame, log_entries: int = 14) -> DataFrame:
+    """As rating_reach, with distinct raters estimated by a theta sketch per book, in one pass.
 
-    Books whose estimate is at most ``exact_up_to`` are recounted exactly from
-    their (book, user) pairs, so small counts carry no sketch error; only those
-    books' rows take part in the second, exact aggregate.
+    A sketch keeps up to ``2 ** log_entries`` hashes. It counts exactly while a book has fewer raters than half of
+    that; beyond, its standard error is below 1%.
     """
-    base = ratings.filter(F.col("book_id").isNotNull()).select("book_id", "user_id", "rating")
-    agg = base.groupBy("book_id").agg(
-        F.count(F.lit(1)).alias("spark_ratings_count"),
-        F.approx_count_distinct("user_id", rsd).alias("_estimate"),
-        F.round(F.avg("rating"), 4).cast("double").alias("spark_average_rating"),
-    )
-    small = agg.filter(F.col("_estimate") <= exact_up_to).select("book_id")
-    exact = (
-        base.join(small, "book_id", "left_semi")
+    return (
+        ratings.filter(F.col("book_id").isNotNull())
         .groupBy("book_id")
-        .agg(F.countDistinct("user_id").alias("_exact"))
-    )
-    return agg.join(exact, "book_id", "left").select(
-        "book_id",
-        "spark_ratings_count",
-        F.coalesce("_exact", "_estimate").cast("long").alias("approx_distinct_users"),
-        "spark_average_rating",
+        .agg(
+            F.count(F.lit(1)).alias("spark_ratings_count"),
+            F.theta_sketch_estimate(F.theta_sketch_agg("user_id", log_entries)).cast("long").alias("approx_distinct_users"),
+            F.round(F.avg("rating"), 4).cast("double").alias("spark_average_rating"),
+        )
     )
 
 

@@ -15,10 +15,13 @@ from shelfspark.sources.tables import Tables
 
 
 class Corpus:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    """The tables of ``data_dir``; ``ratings`` takes the place of its ratings log if given."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, ratings: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.raw = Tables(spark, data_dir)
+        self._other_ratings = ratings
 
     @cached_property
     def books(self) -> DataFrame:
@@ -26,7 +29,7 @@ class Corpus:
 
     @cached_property
     def ratings(self) -> DataFrame:
-        return cleaning.clean_ratings(self.raw.ratings)
+        return cleaning.clean_ratings(self.raw.ratings if self._other_ratings is None else self._other_ratings)
 
     @cached_property
     def tags(self) -> DataFrame:
@@ -62,4 +65,4 @@ class Corpus:
 
     @cached_property
     def recommendation_catalog(self) -> DataFrame:
-        return enrich.recommendation_catalog(self.ml_dataset, self.enriched, self.tag_weights)
+        return enrich.recommendation_catalog(self.enriched, self.tag_weights)

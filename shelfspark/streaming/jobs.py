@@ -28,12 +28,9 @@ class Snapshot:
         self.inventory, self.loans = inventory, loans
 
 
-def read_command_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The command feed as a stream of Parquet files (a folder or a glob)."""
-    reader = spark.readStream.schema(COMMANDS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+def read_command_stream(spark: SparkSession, path: str, files_per_batch: int = 100) -> DataFrame:
+    """The command feed as a stream of Parquet files (a folder or a glob), in batches of a bounded number of files."""
+    return spark.readStream.schema(COMMANDS).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def run_ledger(spark: SparkSession, commands: DataFrame, seed: Snapshot, out: str,

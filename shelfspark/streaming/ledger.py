@@ -44,6 +44,12 @@ STATE_SCHEMA = (
     "opened array<long>, closed array<long>"
 )
 
+GROUP = ["book_id", "lane"]
+LANES = 1024
+NUMBERS_AS_TEXT = [
+    "book_id", "loan_id", "student_id", "quantity", "fact_seed_quantity", "fact_seed_available", "fact_seed_open",
+]
+
 
 def seed_facts(commands: DataFrame, students: DataFrame, catalog: DataFrame, inventory: DataFrame,
                loans: DataFrame) -> DataFrame:
@@ -60,30 +66,38 @@ def seed_facts(commands: DataFrame, students: DataFrame, catalog: DataFrame, inv
     open_loans = loans.filter(F.col("return_date").isNull())
     open_counts = open_loans.groupBy("book_id").agg(F.count(F.lit(1)).alias("fact_seed_open"))
     open_pairs = open_loans.select("loan_id", "book_id").distinct().withColumn("fact_loan_open", F.lit(True))
-    return (
+    facts = (
         commands.join(known_students, "student_id", "left")
         .join(known_books, "book_id", "left")
         .join(stock, "book_id", "left")
         .join(open_counts, "book_id", "left")
         .join(open_pairs, ["loan_id", "book_id"], "left")
     )
+    # Commands without a book touch no stock, so they need no common order and are spread over many groups.
+    lane = F.when(F.col("book_id").isNull(), F.pmod(F.xxhash64("seq"), F.lit(LANES)))
+    # Numbers that can be missing go to Python as text: pandas would turn them into floats, which round large ids.
+    return facts.withColumns({"lane": lane} | {c: F.col(c).cast("string") for c in NUMBERS_AS_TEXT})
 
 
 def _none(v):
     return None if pd.isna(v) else v
 
 
+def _number(v) -> int | None:
+    return None if pd.isna(v) else int(v)
+
+
 def _fold(state: dict | None, rows: pd.DataFrame) -> tuple[dict, list[tuple]]:
     rows = rows.sort_values("seq", kind="mergesort")
     first = rows.iloc[0]
     if state is None:
         state = {
             "last_seq": None,
-            "quantity": int(_none(first["fact_seed_quantity"]) or 0),
-            "available": int(_none(first["fact_seed_available"]) or 0),
+            "quantity": _number(first["fact_seed_quantity"]) or 0,
+            "available": _number(first["fact_seed_available"]) or 0,
             "has_inv": bool(_none(first["fact_seed_has_inv"]) or False),
             "shelf": _none(first["fact_seed_shelf"]),
-            "seed_open": int(_none(first["fact_seed_open"]) or 0),
+            "seed_open": _number(first["fact_seed_open"]) or 0,
             "opened": [],
             "closed": [],
         }
@@ -94,7 +108,7 @@ def _fold(state: dict | None, rows: pd.DataFrame) -> tuple[dict, list[tuple]]:
         if state["last_seq"] is not None and seq <= state["last_seq"]:
             continue
         state["last_seq"] = seq
-        op, book, loan, student = r.op, _none(r.book_id), _none(r.loan_id), _none(r.student_id)
+        op, book, loan, student = r.op, _number(r.book_id), _number(r.loan_id), _number(r.student_id)
         open_now = state["seed_open"] + len(opened) - len(closed)
         if op not in OPS:
             outcome = "unknown_op"
@@ -112,16 +126,16 @@ def _fold(state: dict | None, rows: pd.DataFrame) -> tuple[dict, list[tuple]]:
             else:
                 outcome = "accepted"
                 state["available"] -= 1
-                opened.add(int(loan))
+                opened.add(loan)
         elif op == "return":
             if loan is None or book is None:
                 outcome = "missing_id"
-            elif int(loan) in opened:
+            elif loan in opened:
                 outcome = "accepted"
-                opened.discard(int(loan))
-            elif _none(r.fact_loan_open) and int(loan) not in closed:
+                opened.discard(loan)
+            elif _none(r.fact_loan_open) and loan not in closed:
                 outcome = "accepted"
-                closed.add(int(loan))
+                closed.add(loan)
             else:
                 outcome = "unknown_loan"
             if outcome == "accepted" and state["has_inv"]:
@@ -135,15 +149,16 @@ def _fold(state: dict | None, rows: pd.DataFrame) -> tuple[dict, list[tuple]]:
                 outcome = "accepted"
                 if not state["has_inv"]:
                     state.update(has_inv=True, quantity=0, available=0, shelf=None)
-                qty = _none(r.quantity)
+                qty = _number(r.quantity)
                 if qty is not None:
-                    state["quantity"] = int(qty)
-                    state["available"] = max(int(qty) - open_now, 0)
+                    state["quantity"] = qty
+                    state["available"] = max(qty - open_now, 0)
                 shelf = _none(r.shelf_location)
                 if shelf is not None:
                     state["shelf"] = shelf
         open_now = state["seed_open"] + len(opened) - len(closed)
-        has_state = book is not None and (state["has_inv"] or open_now > 0)
+        # A book whose stored loans have all come back still has a state, with no open loans.
+        has_state = book is not None and (state["has_inv"] or state["seed_open"] > 0)
         out.append((
             seq, op, book, loan, student, r.ts, _none(r.days), outcome,
             state["available"] if book is not None and state["has_inv"] else None,
@@ -160,11 +175,10 @@ _COLUMNS = [c.split()[0] for c in LEDGER_SCHEMA.split(", ")]
 
 
 def _frame(out: list[tuple]) -> pd.DataFrame:
-    df = pd.DataFrame(out, columns=_COLUMNS)
-    for c in ("seq", "book_id", "loan_id", "student_id", "available_after", "open_loans_after", "quantity_after"):
-        df[c] = df[c].astype("Int64")
-    df["days"] = df["days"].astype("Int32")
-    return df
+    df = pd.DataFrame(out, columns=_COLUMNS, dtype=object)
+    whole = ("seq", "book_id", "loan_id", "student_id", "available_after", "open_loans_after", "quantity_after")
+    kinds = {c: "Int64" for c in whole} | {"days": "Int32", "has_inventory": bool}
+    return df.astype(kinds).assign(ts=pd.to_datetime(df["ts"]))
 
 
 def _apply_batch(rows: pd.DataFrame) -> pd.DataFrame:
@@ -189,12 +203,12 @@ def _apply_stream(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
 
 def ledger_batch(facts: DataFrame) -> DataFrame:
     """Apply a table of commands (with snapshot facts) book by book."""
-    return facts.groupBy("book_id").applyInPandas(_apply_batch, LEDGER_SCHEMA)
+    return facts.groupBy(*GROUP).applyInPandas(_apply_batch, LEDGER_SCHEMA)
 
 
 def ledger_stream(facts: DataFrame) -> DataFrame:
     """Apply a stream of commands (with snapshot facts) book by book, keeping per-book state."""
-    return facts.groupBy("book_id").applyInPandasWithState(
+    return facts.groupBy(*GROUP).applyInPandasWithState(
         _apply_stream, LEDGER_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 

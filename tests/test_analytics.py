@@ -43,6 +43,25 @@ def test_matches_sql(spark, request, data, query, sql):
     assert_same_rows(query(spark, data_dir), duck_for(data_dir), sql)
 
 
+@pytest.mark.parametrize("data", ["sf_small", "odd_dir"])
+def test_approximate_reach(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    exact = {r[0]: r for r in A.rating_reach(spark, data_dir).collect()}
+    found = A.rating_reach_approx(spark, data_dir).collect()
+    assert len(found) == len(exact)
+    for book, rows, readers, mean in found:
+        assert (rows, mean) == (exact[book][1], exact[book][3])
+        assert readers == exact[book][2] if exact[book][2] <= 100 else abs(readers / exact[book][2] - 1) <= 0.05
+
+
+def test_approximate_reach_beyond_the_sketch(spark):
+    from shelfspark.operators.stats import rating_reach_approx
+
+    rows = spark.range(60_000).selectExpr("id % 50000 AS user_id", "1L AS book_id", "3 AS rating")
+    found = rating_reach_approx(rows).first()
+    assert abs(found.approx_distinct_users / 50_000 - 1) <= 0.05
+
+
 def test_correlation_matrix_edges(spark):
     import numpy as np
 

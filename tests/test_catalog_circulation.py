@@ -43,3 +43,8 @@ CASES = [
 def test_matches_sql(spark, request, data, query, sql):
     data_dir = request.getfixturevalue(data)
     assert_same_rows(query(spark, data_dir), duck_for(data_dir), sql)
+
+
+def test_librarian_counters_read_each_table_once(spark, sf_tiny):
+    plan = L.librarian_kpis(spark, sf_tiny)._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+    assert plan == 4

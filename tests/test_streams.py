@@ -34,6 +34,7 @@ def replay(data_dir: str) -> dict[int, tuple]:
     for c in cmds.itertuples():
         book = None if pd.isna(c.book_id) else int(c.book_id)
         loan = None if pd.isna(c.loan_id) else int(c.loan_id)
+        known = book in stock or book in open_loans
         if c.op == "checkout":
             if pd.isna(c.student_id) or book is None or loan is None:
                 o = "missing_id"
@@ -72,12 +73,13 @@ def replay(data_dir: str) -> dict[int, tuple]:
         else:
             o = "unknown_op"
         avail = stock[book][1] if book in stock else None
-        out[int(c.seq)] = (o, avail)
+        has_state = book in stock or known
+        out[int(c.seq)] = (o, avail, len(open_loans.get(book, ())) if has_state else None)
     return out
 
 
 def test_stream_matches_sequential_replay(spark, sf_small):
-    got = {r.seq: (r.outcome, r.available_after) for r in streams.circulation_ledger(spark, sf_small).collect()}
+    got = {r.seq: (r.outcome, r.available_after, r.open_loans_after) for r in streams.circulation_ledger(spark, sf_small).collect()}
     assert got == replay(sf_small)
 
 
@@ -105,6 +107,25 @@ def test_one_copy_checkout_checkout_return_checkout(spark):
     assert got == ["accepted", "no_copy", "accepted", "accepted"]
 
 
+def test_large_ids_and_commands_without_a_book(spark):
+    large = 2**53 + 1
+    students = spark.createDataFrame([(1,)], "student_id long")
+    catalog = spark.createDataFrame([(10,)], "book_id long")
+    inventory = spark.createDataFrame([(10, 2, 2, "A", True, None)], INVENTORY)
+    cmds = spark.createDataFrame(
+        [(1, TS, "checkout", 10, 1, large, None, None, None), (2, TS, "stock", 10, None, None, None, 5, None),
+         (3, TS, "return", 10, None, large - 1, None, None, None), (4, TS, "return", None, None, large, None, None, None),
+         (5, TS, "lend", None, None, None, None, None, None)],
+        COMMANDS,
+    )
+    facts = ledger.seed_facts(cmds, students, catalog, inventory, spark.createDataFrame([], LOANS))
+    got = [(r.loan_id, r.outcome, r.open_loans_after) for r in ledger.ledger_batch(facts).orderBy("seq").collect()]
+    assert got == [
+        (large, "accepted", 1), (None, "accepted", 1), (large - 1, "unknown_loan", 1), (large, "missing_id", None),
+        (None, "unknown_op", None),
+    ]
+
+
 def test_restart_applies_nothing_twice(spark, sf_small):
     feed = pq.read_table(os.path.join(sf_small, "commands.parquet")).to_pandas().sort_values("seq")
     folder = tempfile.mkdtemp(prefix="run-")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import html
 import re
-from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,20 +31,25 @@ MARKED = re.compile(
 )
 
 
-def text_lines(page: str) -> list[tuple[str, int]]:
+def text_lines(page: str) -> list[tuple[str, int, int]]:
     """The page's blocks of text in order, stripped of markup, each with the article element it lies in (0: none).
 
-    Blocks that can't belong to the article, such as menus, adverts and comments, are empty, but keep their place.
+    Blocks that can't belong to the article, such as menus, adverts and comments, are left out. The third number is the
+    distance to the block before: the most blank lines that follow each other in between. Markup and what is left out
+    add nothing to it, as they also stand in the middle of articles.
     """
-    lines: list[tuple[str, int]] = []
+    lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
+    blank = 0
     dropped, depth = "", 0  # the element that is being left out, and how many of its name are open in it
     articles, inside, at = 0, [], 0
 
     def close_block() -> None:
+        nonlocal blank
         content = " ".join(html.unescape("".join(parts)).split())
-        if content or parts:
-            lines.append((content, inside[-1] if inside else 0))
+        if content:
+            lines.append((content, inside[-1] if inside else 0, blank))
+            blank = 0
         parts.clear()
 
     while True:
@@ -53,6 +57,8 @@ def text_lines(page: str) -> list[tuple[str, int]]:
         text = page[at : tag.start() if tag else len(page)]
         if not dropped:
             parts.append(text)
+            if text.isspace():
+                blank = max(blank, text.count("\n") - 1)
         if tag is None:
             break
         at = tag.end()
@@ -64,7 +70,6 @@ def text_lines(page: str) -> list[tuple[str, int]]:
             if depth:
                 continue
             dropped = ""
-            lines.append(("", 0))
         elif not closes and name in RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = end.end() if end else at if name in ("title", "textarea") else len(page)
@@ -89,29 +94,23 @@ def text_lines(page: str) -> list[tuple[str, int]]:
 def main_text(page: str, window: int = 4) -> str:
     """The text of the article: its blocks, joined by empty lines.
 
-    The lengths of the page's lines are summed over windows of so many lines. The article surges where such a sum
-    leaves zero and dives where it falls back; of several such stretches the longest text counts. If the page marks
-    an article element, lines outside of the longest one count as empty.
+    If the page marks article elements, that is all text of the longest one. Otherwise the article surges where text
+    begins and dives where `window` blank lines follow each other; of several such stretches the longest text counts.
     """
     lines = text_lines(page)
     marked: dict[int, int] = {}
-    for content, article in lines:
+    for content, article, _ in lines:
         marked[article] = marked.get(article, 0) + len(content)
     marked.pop(0, None)
-    if any(marked.values()):
+    if marked:
         longest = max(marked, key=marked.get)
-        lines = [(content if article == longest else "", article) for content, article in lines]
-    sums = [0, *accumulate(len(content) for content, _ in lines)]
-    best, surge = (0, 0, 0), None
-    for line in range(len(lines) + 1):
-        filled = line < len(lines) and sums[min(line + window, len(lines))] > sums[line]
-        if filled and surge is None:
-            surge = line
-        elif not filled and surge is not None:
-            best = max(best, (sums[line] - sums[surge], -surge, line))
-            surge = None
-    _, start, end = best
-    return "\n\n".join(content for content, _ in lines[-start:end] if content)
+        return "\n\n".join(content for content, article, _ in lines if article == longest)
+    stretches: list[list[str]] = [[]]
+    for content, _, blank in lines:
+        if blank >= window:
+            stretches.append([])
+        stretches[-1].append(content)
+    return "\n\n".join(max(stretches, key=lambda stretch: sum(map(len, stretch))))
 
 
 def extract_text(pages: DataFrame, page: str = "html", text: str = "text") -> DataFrame:

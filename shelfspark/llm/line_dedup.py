@@ -92,11 +92,10 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
     return compared.where(similar).select("later_key", "later_at").distinct().toDF(*LINE)
 
 
-def repeated_lines(docs: DataFrame, similarity: float, least_words: int) -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
     """Of the documents (`key`, `text`): the lines to remove, as one array of line numbers (`lines`) per key."""
     lines = docs.select("key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
-    lines = lines.where(spaces + 1 >= least_words).withColumn("line_id", F.xxhash64("line"))
+    lines = lines.where(F.translate("line", " \t", "") != "").withColumn("line_id", F.xxhash64("line"))
 
     # Equal lines count once, at their first place.
     first = lines.groupBy("line_id").agg(F.min(F.struct(*LINE)).alias("place"), F.first("line").alias("line"), F.count("*").alias("times"))
@@ -135,17 +134,17 @@ def repeated_lines(docs: DataFrame, similarity: float, least_words: int) -> Data
 
 
 def remove_repeated_lines(
-    docs: DataFrame, similarity: float = 0.75, least_words: int = 5, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, similarity: float = 0.75, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Remove every line whose words are similar enough (Jaccard) to those of an earlier line of any document.
 
     Earlier means a lower key, or the same key and a lower line number; the first of several similar lines always stays.
-    Lines of fewer than `least_words` words stay too. All columns and rows are kept. `n_lines` and `n_removed` are added or
+    Lines without a word stay too. All columns and rows are kept. `n_lines` and `n_removed` are added or
     replaced; a null text has no lines and stays null. Rows without a key stay as they are, and of rows that share a key, all
     lose the lines that are found in one of them.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).where("key is not null and text is not null")
-    repeated = repeated_lines(rows, similarity, least_words).select(F.col("key").alias("_key"), F.col("lines").alias("_lines"))
+    repeated = repeated_lines(rows, similarity).select(F.col("key").alias("_key"), F.col("lines").alias("_lines"))
     own = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     joined = docs.select(*own).join(repeated, F.col(key) == F.col("_key"), "left")
     lines = F.split(F.col(text), "\n")

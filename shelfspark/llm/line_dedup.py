@@ -62,7 +62,9 @@ def _entry(words: Column, similarity: float) -> Column:
     return F.struct(n.alias("n"), _digest(words).alias("bits"), F.slice(words, F.lit(1), keep).alias("prefix"))
 
 
-LINE = ("key", "at")
+#: A document is known by its key and, where several texts share that, by a hash of the text.
+DOCUMENT = ("key", "version")
+LINE = (*DOCUMENT, "at")
 #: What the rows of the join tell of a line: its place, its number of words, the word's rank in it, and its digest.
 ENTRY = (*LINE, "n", "rank", "bits")
 
@@ -89,12 +91,12 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
         pairs = pairs.join(named, [f"{side}_{c}" for c in LINE])
     compared = pairs.withColumns({side: _words(F.col(f"{side}_line")) for side in ("later", "early")})
     similar = _similar(F.size(F.array_intersect("later", "early")), F.size("later"), F.size("early"), similarity)
-    return compared.where(similar).select("later_key", "later_at").distinct().toDF(*LINE)
+    return compared.where(similar).select(*(f"later_{c}" for c in LINE)).distinct().toDF(*LINE)
 
 
 def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
-    """Of the documents (`key`, `text`): the lines to remove, as one array of line numbers (`lines`) per key."""
-    lines = docs.select("key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    """Of the documents (`key`, `version`, `text`): the lines to remove, as one array of line numbers (`lines`) for each."""
+    lines = docs.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("at", "line"))
     lines = lines.where(F.translate("line", " \t", "") != "").withColumn("line_id", F.xxhash64("line"))
 
     # Equal lines count once, at their first place.
@@ -112,7 +114,7 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
     shared = stored(found, "lines-shared")
 
     def pairs_of(rows: DataFrame, early: dict[str, Column]) -> DataFrame:
-        rows = rows.where(F.struct(early["key"], early["at"]) < F.struct(*LINE))
+        rows = rows.where(F.struct(*(early[c] for c in LINE)) < F.struct(*LINE))
         rows = rows.where(_possible({c: F.col(c) for c in ENTRY}, early, similarity))
         named = [*(F.col(c).alias(f"later_{c}") for c in LINE), *(early[c].alias(f"early_{c}") for c in LINE)]
         return rows.select(*named).distinct()
@@ -130,7 +132,16 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
     places = places.where(F.col("gone") | (F.col("times") > 1)).select("line_id", F.struct(*LINE).alias("place"), "gone")
     places = stored(places, "lines-places")
     listed = lines.select("line_id", *LINE).join(places, "line_id").where(F.col("gone") | (F.struct(*LINE) != F.col("place")))
-    return stored(listed.groupBy("key").agg(F.collect_set("at").alias("lines")), "lines-repeated")
+    return stored(listed.groupBy(*DOCUMENT).agg(F.collect_set("at").alias("lines")), "lines-repeated")
+
+
+def _with_version(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Add `_version`: a hash of the text where the key also has other texts, otherwise 0."""
+    content = F.xxhash64(F.col(text).cast("string"))
+    keys = docs.groupBy(F.col(key).alias("_shared")).agg((F.min(content) < F.max(content)).alias("_several"))
+    keys = stored(keys.where("_several and _shared is not null").select("_shared"), "lines-shared-keys")
+    version = F.when(F.col("_shared").isNull(), F.lit(0).cast("long")).otherwise(content)
+    return docs.join(keys, F.col(key) == F.col("_shared"), "left").withColumn("_version", version).drop("_shared")
 
 
 def remove_repeated_lines(
@@ -140,13 +151,15 @@ def remove_repeated_lines(
 
     Earlier means a lower key, or the same key and a lower line number; the first of several similar lines always stays.
     Lines without a word stay too. All columns and rows are kept. `n_lines` and `n_removed` are added or
-    replaced; a null text has no lines and stays null. Rows without a key stay as they are, and of rows that share a key, all
-    lose the lines that are found in one of them.
+    replaced; a null text has no lines and stays null. Rows without a key stay as they are. Different texts that share a key are
+    documents of their own, in the order of a hash; rows that share both are one document, and all keep its first lines.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).where("key is not null and text is not null")
-    repeated = repeated_lines(rows, similarity).select(F.col("key").alias("_key"), F.col("lines").alias("_lines"))
     own = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    joined = docs.select(*own).join(repeated, F.col(key) == F.col("_key"), "left")
+    docs = _with_version(docs.select(*own), key, text)
+    rows = docs.select(F.col(key).alias("key"), F.col("_version").alias("version"), F.col(text).cast("string").alias("text"))
+    repeated = repeated_lines(rows.where("key is not null and text is not null"), similarity)
+    repeated = repeated.select(F.col("key").alias("_key"), F.col("version").alias("_of"), F.col("lines").alias("_lines"))
+    joined = docs.join(repeated, (F.col(key) == F.col("_key")) & (F.col("_version") == F.col("_of")), "left")
     lines = F.split(F.col(text), "\n")
     kept = F.array_join(F.filter(lines, lambda line, at: ~F.array_contains("_lines", at)), "\n")
     counts = [F.coalesce(F.size(x), F.lit(0)).cast("long") for x in (lines, F.col("_lines"))]

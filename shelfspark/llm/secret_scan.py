@@ -36,19 +36,26 @@ WALKS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqr
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/._]?(?:0[1-9]|1[0-2])(?:[-/._]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:19|20)?\d\d")
 
 
-def guess_bits(value: str, words: dict[str, float]) -> float:
+def guess_bits(value: str, words: dict[str, float], enough: float = math.inf) -> float:
     """The cost of guessing a value, as the binary logarithm of the number of guesses.
 
     Dynamic programming over its prefixes: the cheapest way to put it together from words (`words` has their cost),
-    dates, repeated pieces, keyboard walks and single characters that have to be tried out.
+    dates, repeated pieces, keyboard walks and single characters that have to be tried out. Costs of `enough` or more are
+    not told apart: prefixes that cost as much are not continued, and the result may then be infinite.
     """
     lower, longest = value.lower(), max(map(len, words), default=0)
-    best = [0.0] + [math.inf] * len(value)
+    best, furthest = [0.0] + [math.inf] * len(value), 0
+    repeats = [0] * 9  # for each size of a piece: up to where characters equal those that far behind them
     for at in range(len(value)):
         here = best[at]
+        if at > furthest:
+            break
+        if here >= enough:
+            continue
 
         def reach(end: int, bits: float) -> None:
-            best[end] = min(best[end], here + bits)
+            nonlocal furthest
+            best[end], furthest = min(best[end], here + bits), max(furthest, end)
 
         kind = value[at]
         reach(at + 1, math.log2(10 if kind.isdigit() else 26 if kind.isalpha() else 33) + (0.5 if kind.isupper() else 0))
@@ -65,9 +72,10 @@ def guess_bits(value: str, words: dict[str, float]) -> float:
                 if end - at >= 3:
                     reach(end, 5 + math.log2(end - at))
         for size in range(1, min(8, (len(value) - at) // 2) + 1):
-            times = 1
-            while value[at + times * size : at + (times + 1) * size] == value[at : at + size]:
-                times += 1
+            end = max(repeats[size], at)
+            while end + size < len(value) and value[end] == value[end + size]:
+                end += 1
+            repeats[size], times = end, (end - at) // size + 1
             if times * size >= 3 and times > 1:
                 reach(at + times * size, 5 * size + math.log2(times))
     return best[-1]
@@ -76,19 +84,21 @@ def guess_bits(value: str, words: dict[str, float]) -> float:
 def find_secrets(text: str, least_bits: float, words: dict[str, float]) -> list[tuple[int, int, str]]:
     """Spans (start, end, kind) of secrets in order of their start; spans of known shapes come first among equals.
 
-    Of each shape the leftmost matches count that don't overlap. `value` spans are credential values outside of those,
-    with `least_bits` or more.
+    Of each shape the leftmost matches count that don't overlap. `value` spans are credential values that cost `least_bits`
+    or more to guess, or of which a known shape covers only a part; values that lie within known shapes aren't listed again.
     """
     order, found = [kind for kind, *_ in SHAPES] + ["value"], []
     for kind, pattern, group, least in SHAPES:
         found += [(m.start(), m.end(), kind) for m in pattern.finditer(text) if len(m[group]) >= least]
-    known = [span[:2] for span in found]
+    known = sorted(span[:2] for span in found)
     for m in CREDENTIAL.finditer(text):
         start, end = m.start(1), m.start(1) + len(m[1].rstrip(".,;:!?)]}"))
-        if all(end <= a or b <= start for a, b in known) and any(map(str.isdigit, m[1])):
-            # Beyond 128 characters a value only gets costlier.
-            if guess_bits(text[start : min(end, start + 128)], words) >= least_bits:
-                found.append((start, end, "value"))
+        inside = [(a, b) for a, b in known if a < end and start < b]
+        covered = start
+        for a, b in inside:
+            covered = max(covered, b) if a <= covered else covered
+        if covered < end and (inside or guess_bits(text[start:end], words, least_bits) >= least_bits):
+            found.append((start, end, "value"))
     return sorted(found, key=lambda span: (span[0], order.index(span[2])))
 
 

@@ -19,17 +19,23 @@ from pyspark.sql import functions as F
 from shelfspark.llm.text import WordMemo, words
 
 BUCKETS, GRAM = 1 << 16, 4
+#: Text without spaces is one long word, whose n-grams are taken in blocks of so many.
+BLOCK = 1 << 16
 #: Stands for a word that equals the one before it.
 REPEATED = b"\0repeated"
 
 
-def word_buckets(word: bytes) -> list[int]:
-    """Buckets of a word and of its n-grams of `GRAM` bytes, with marks at both of its ends; 0 is for repetition."""
+def bucket_blocks(word: bytes) -> Iterator[list[int]]:
+    """Buckets of a word and of all its n-grams of `GRAM` bytes, with marks at both of its ends; 0 is for repetition."""
     if word == REPEATED:
-        return [0]
-    marked = b"<" + word[:40] + b">"
-    grams = [marked[i : i + GRAM] for i in range(max(1, len(marked) - GRAM + 1))]
-    return [1 + gram % (BUCKETS - 1) for gram in map(crc32, [word, *grams])]
+        yield [0]
+        return
+    marked, whole = b"<" + word + b">", [word]
+    count = max(1, len(marked) - GRAM + 1)
+    for start in range(0, count, BLOCK):
+        grams = [marked[i : i + GRAM] for i in range(start, min(start + BLOCK, count))]
+        yield [1 + gram % (BUCKETS - 1) for gram in map(crc32, whole + grams)]
+        whole = []
 
 
 def document_words(text: str | None) -> list[bytes]:
@@ -49,8 +55,11 @@ class QualityModel:
         weights = self.weights.tolist()
 
         def word_weight(word: bytes) -> float:
-            buckets = word_buckets(word)
-            return sum(weights[b] for b in buckets) / len(buckets)
+            total = count = 0
+            for buckets in bucket_blocks(word):
+                total += sum(weights[b] for b in buckets)
+                count += len(buckets)
+            return total / count
 
         return WordMemo(word_weight)
 
@@ -104,12 +113,17 @@ def fit_quality(
 
     @F.pandas_udf("buckets array<int>, shares array<float>")
     def features(texts: pd.Series) -> pd.DataFrame:
-        memo, rows = WordMemo(lambda word: np.array(word_buckets(word)), entries=50_000), []
+        memo, rows = WordMemo(lambda word: np.array(next(bucket_blocks(word))), entries=50_000), []
         for content in texts:
-            found = [memo[word] for word in document_words(content)]
+            whole = document_words(content)
+            found = [memo[word] for word in whole if len(word) < BLOCK]
             sizes = np.array([len(buckets) for buckets in found], "int64")
-            shares = np.repeat(1 / sizes, sizes) / max(1, len(found))
+            shares = np.repeat(1 / sizes, sizes) / max(1, len(whole))
             sums = np.bincount(np.concatenate([np.zeros(0, "int64"), *found]), shares, BUCKETS)
+            for word in whole:
+                if len(word) >= BLOCK:
+                    counts = sum(np.bincount(buckets, minlength=BUCKETS) for buckets in bucket_blocks(word))
+                    sums = sums + counts / counts.sum() / len(whole)
             used = np.flatnonzero(sums)
             rows.append((used.astype("int32"), sums[used].astype("float32")))
         return pd.DataFrame(rows, columns=["buckets", "shares"])

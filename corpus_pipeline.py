@@ -35,9 +35,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of every group of near-duplicates."""
-    groups = ngram_join.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the least id of every group of near-duplicates, and all documents without an id.
+
+    Texts that share an id are documents of their own, for which a hash of id and text stands in place of the id.
+    """
+    shared = docs.groupBy(F.col("doc_id").alias("_shared")).count().where("count > 1 and _shared is not null").select("_shared")
+    named = docs.where("doc_id is not null").join(stored(shared, "corpus-shared-ids"), F.col("doc_id") == F.col("_shared"), "left")
+    named = named.withColumn("_row", F.when(F.col("_shared").isNull(), F.col("doc_id")).otherwise(F.xxhash64("doc_id", "text")))
+    groups = ngram_join.near_duplicates(named, key="_row")
+    kept = stored(groups.where("_row = component_id").select("_row").distinct(), "corpus-kept")
+    left = named.join(kept, "_row", "left_semi")
+    once = left.where("_shared is not null").dropDuplicates(["_row"])
+    return left.where("_shared is null").union(once).select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def _digest(grams: np.ndarray) -> bytes:
 def _profiles(docs: DataFrame, size: int, similarity: float) -> DataFrame:
     """Per row: `key`, `n` (size of its set), `grams` (a number for the set, null if empty), `digest` and `prefix`.
 
-    Of equal sets in one task, only the first has a prefix. N-grams in it are cut to 40 bits; where two coincide, a pair
+    Of equal sets in one task, only the first that has a key has a prefix. N-grams in it are cut to 40 bits; where two coincide, a pair
     of sets is verified in vain.
     """
     frequencies = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, size))
@@ -89,20 +89,26 @@ def _profiles(docs: DataFrame, size: int, similarity: float) -> DataFrame:
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts, seen = frequencies.value, set()
         for batch in batches:
+            if batch.empty:
+                continue
             rows = []
             for key, text in zip(batch["key"], batch["text"]):
+                key = int(key) if key else None
                 found, prefix, name = ngrams(text or "", size), np.zeros(0, "int64"), None
                 if len(found):
                     name = set_name(found)
-                    if name not in seen:
+                    if key is not None and name not in seen:
                         seen.add(name)
                         keep = len(found) - int(np.ceil(similarity * len(found) - 1e-9)) + 1
                         prefix = found[np.argsort(counts[_bucket(found)], kind="stable")[:keep]]
                         prefix = (prefix & np.uint64((1 << 40) - 1)).view("int64")
                 rows.append((key, len(found), name, _digest(found), prefix))
-            yield pd.DataFrame(rows, columns=["key", "n", "grams", "digest", "prefix"]).astype({"grams": "Int64"})
+            columns = dict(zip(["key", "n", "grams", "digest", "prefix"], zip(*rows)))
+            # Whole numbers next to nulls would be rounded as floats.
+            yield pd.DataFrame(columns | {c: pd.array(columns[c], dtype="Int64") for c in ("key", "grams")})
 
-    return docs.mapInPandas(profile, "key long, n long, grams long, digest binary, prefix array<long>")
+    # Keys come as text for the same reason.
+    return docs.withColumn("key", F.col("key").cast("string")).mapInPandas(profile, "key long, n long, grams long, digest binary, prefix array<long>")
 
 
 def _possible(n: Column, at: Column, other_n: Column, other_at: Column, similarity: float) -> Column:

@@ -284,7 +284,7 @@ def top_by_engagement_of(features: DataFrame, k: int = 10) -> DataFrame:
 def build_book_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the feature export as one CSV file and a run summary; return the features."""
+    """Write the feature export as a folder of CSV parts and a run summary; return the features."""
     from shelfspark.operators.enrich import book_features
 
     out = out_dir or new_output_dir(spark, "book_features")
@@ -292,7 +292,7 @@ def build_book_features(
     features = book_features(c.raw.books, c.raw.ratings, c.raw.to_read)
     files.write_table(features, f"{out}/book_features_parquet")
     written = files.read_table(spark, f"{out}/book_features_parquet")
-    files.write_csv(written, f"{out}/book_features", single_file=True)
+    files.write_csv(written, f"{out}/book_features")
     summary = side_by_side(
         [
             ("books_rows", c.raw.books.agg(F.count(F.lit(1)))),

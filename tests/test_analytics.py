@@ -80,3 +80,18 @@ def test_correlation_matrix_edges(spark):
     assert len(one) == 4 and all(r.correlation is None for r in one)
     none = correlation_matrix(df.limit(0), ["a", "b"]).collect()
     assert len(none) == 4 and all(r.correlation is None for r in none)
+
+
+def test_book_features_are_written_in_parallel_parts(spark, sf_tiny, tmp_path):
+    # Small tables would otherwise be joined and written in one task.
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        features = A.build_book_features(spark, sf_tiny, str(tmp_path))
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    parts = list((tmp_path / "book_features").glob("part-*"))
+    assert len(parts) > 1
+    assert spark.read.csv(str(tmp_path / "book_features"), header=True, multiLine=True, escape='"').count() == features.count()

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm import bpe, fingerprints, host_reputation, html_text, line_dedup, ngram_join, packing, quality_classifier, quality_rules, secret_scan
+from shelfspark.llm import (
+    best_fit, bpe, centroids, fingerprints, host_reputation, html_text, line_dedup, ngram_join, packing, quality_classifier,
+    quality_rules, resampling, secret_scan,
+)
 
 #: Rules of the crawl by host and start of the path; the longest that fits decides.
 ALLOWED_URLS = ["org/", "com/fr/"]
@@ -131,3 +135,32 @@ def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that an earlier document, or the same one, already has."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(documents)
+
+
+def pack_documents_tightly(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into as few sequences of 1024 tokens as possible: where each piece lies, with a checksum of its ids."""
+    _short_batches(spark)
+    documents = _table(spark, data_dir, "documents")
+    pieces = best_fit.pack_best_fit(documents, _vocabulary("byte_bpe_50k.json", tokenizer_dir))
+    return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, its squared distance, the sums of these, and a digest of the centroid."""
+    clusters = centroids.cluster_vectors(_table(spark, data_dir, "embeddings"))
+    spread = clusters.assigned.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)"))).collect()
+    digests = [hashlib.sha256(",".join(map(str, centre)).encode()).hexdigest() for centre in clusters.centroids.tolist()]
+    total = sum(int(inertia) for _, inertia in spread)
+    rows = [(cluster, int(inertia), total, digests[cluster]) for cluster, inertia in spread]
+    schema = "cluster int, cluster_inertia long, inertia long, centroid_sha256 string"
+    # One row per cluster.
+    summary = F.broadcast(spark.createDataFrame(rows, schema))
+    return clusters.assigned.join(summary, "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def draw_benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the tenth of the documents whose words resemble the benchmark texts most, with some chance for all."""
+    _short_batches(spark)
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

@@ -89,6 +89,11 @@ STUDENT_EDITS = _schema(
     ("department", S), ("level", S), ("set_fields", ArrayType(S)),
 )
 
+INVENTORY_EDITS = _schema(
+    ("seq", L), ("ts", TS), ("op", S), ("book_id", L), ("quantity", L), ("available_quantity", L),
+    ("shelf_location", S), ("set_fields", ArrayType(S)),
+)
+
 RAW_FEEDS = ("books", "ratings", "tags", "book_tags", "to_read")
 
 OPERATIONAL = ("book_catalog", "book_analytics", "inventory", "students", "loans")
@@ -108,4 +113,5 @@ SCHEMAS: dict[str, StructType] = {
     "categories": CATEGORIES,
     "book_categories": BOOK_CATEGORIES,
     "student_edits": STUDENT_EDITS,
+    "inventory_edits": INVENTORY_EDITS,
 }

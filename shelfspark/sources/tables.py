@@ -20,7 +20,8 @@ def table_path(data_dir: str, name: str) -> str:
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema; fails naming columns that it lacks."""
     path = table_path(data_dir, name)
-    absent = [c for c in SCHEMAS[name].names if c not in spark.read.parquet(path).columns]
+    present = spark.read.parquet(path).columns
+    absent = [c for c in SCHEMAS[name].names if c not in present]
     if absent:
         raise ValueError(f"table {name} in {data_dir} lacks the columns {', '.join(absent)}")
     return spark.read.schema(SCHEMAS[name]).parquet(path)

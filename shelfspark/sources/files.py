@@ -7,6 +7,8 @@ take declared schemas; inference is opt-in.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -40,26 +42,27 @@ def read_csv_quoted(spark: SparkSession, path: str, schema: StructType | None =
     return reader.schema(schema).csv(path)
 
 
-def read_csv_lenient(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """CSV that pads short rows with nulls and skips rows with too many fields.
+def read_csv_records(spark: SparkSession, path: str, schema: StructType, skipped: str = "skipped_record") -> DataFrame:
+    """CSV records typed by ``schema``, with the text of every record that has too many fields in the column ``skipped``.
+
+    That column is null for good records. Missing trailing fields become null, and so do values that do not fit their type.
+    An empty field is null, ``""`` is empty text, and all other text comes back exactly, with its spaces and line breaks.
+    Columns are found by the header, in any order; those that ``schema`` does not name are left out.
 
-    Reads every field as text with one extra overflow column; rows that fill
-    the overflow column are dropped, then fields are cast to the schema.
+    Only feeds with text can have line breaks inside fields. The others are split over tasks within a file.
     """
-    overflow = "_overflow"
-    text_schema = StructType(
-        [StructField(f.name, StringType(), True) for f in schema.fields]
-        + [StructField(overflow, StringType(), True)]
-    )
-    raw = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("mode", "PERMISSIVE")
-        .schema(text_schema)
-        .csv(path)
-    )
-    return raw.filter(F.col(overflow).isNull()).select(
-        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
+    options = CSV_OPTIONS | {"lineSep": "\n", "multiLine": str(any(f.dataType == StringType() for f in schema)).lower()}
+    header = spark.read.options(**options).csv(path).columns
+    absent = [name for name in schema.names if name not in header]
+    if absent:
+        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
+    types = {f.name: f.dataType for f in schema}
+    fields = [StructField(name, types.get(name, StringType())) for name in header]
+    # Text that equals the null value would be read as null, so it is one that no file has.
+    reading = {"mode": "PERMISSIVE", "nullValue": f"null {uuid.uuid4()}", "columnPruning": "false", "columnNameOfCorruptRecord": skipped}
+    records = spark.read.options(**options, **reading).schema(StructType([*fields, StructField(skipped, StringType())])).csv(path)
+    commas = F.regexp_replace(skipped, '"[^"]*"|[^,"]', "")
+    return records.withColumn(skipped, F.when(F.length(commas) >= len(header), F.col(skipped))).select(*schema.names, skipped)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -27,21 +27,21 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def missing_tables(spark: SparkSession, data_dir: str, names) -> list[str]:
-    """Names among ``names`` whose table cannot be found in ``data_dir``."""
+def missing_tables(spark: SparkSession, data_dir: str, names, path_of=table_path) -> list[str]:
+    """Names among ``names`` whose table cannot be found in ``data_dir``, where ``path_of`` says it lies."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     missing = []
     for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        path = jvm.org.apache.hadoop.fs.Path(path_of(data_dir, name))
         if not path.getFileSystem(conf).exists(path):
             missing.append(name)
     return missing
 
 
-def require_tables(spark: SparkSession, data_dir: str, names) -> None:
+def require_tables(spark: SparkSession, data_dir: str, names, path_of=table_path) -> None:
     """Fail once, naming every absent table, before any work starts."""
-    missing = missing_tables(spark, data_dir, names)
+    missing = missing_tables(spark, data_dir, names, path_of)
     if missing:
         raise FileNotFoundError(
             f"missing sources in {data_dir}: {', '.join(missing)}"

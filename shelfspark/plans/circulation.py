@@ -276,3 +276,30 @@ UNION ALL SELECT 'inventory', count(*) FROM inventory
 UNION ALL SELECT 'students', count(*) FROM students
 UNION ALL SELECT 'loans', count(*) FROM loans
 """
+
+
+def _repeated_sql(table: str, column: str, rule: str = "primary_key") -> str:
+    return (f"SELECT '{table}', '{rule}', '{column}', CAST({column} AS VARCHAR), CAST({column} AS VARCHAR) FROM {table} "
+            f"WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1")
+
+
+def _null_sql(table: str, key: str, column: str) -> str:
+    return f"SELECT '{table}', 'not_null', '{column}', CAST({key} AS VARCHAR), NULL FROM {table} WHERE {column} IS NULL"
+
+
+def _dangling_sql(table: str, key: str, column: str, parent: str) -> str:
+    return (f"SELECT '{table}', 'foreign_key', '{column}', CAST({key} AS VARCHAR), CAST({column} AS VARCHAR) FROM {table} t "
+            f"WHERE {column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{column} = t.{column})")
+
+
+CHECK_CONSTRAINTS_SQL = " UNION ALL ".join([
+    *[_repeated_sql(t, "book_id") for t in ("book_catalog", "book_analytics", "inventory")],
+    _repeated_sql("students", "student_id"), _repeated_sql("students", "email", "unique"), _repeated_sql("loans", "loan_id"),
+    *[_null_sql("book_catalog", "book_id", c) for c in ("title", "authors")],
+    *[_null_sql("students", "student_id", c) for c in ("full_name", "email")],
+    *[_null_sql("loans", "loan_id", c) for c in ("student_id", "book_id", "borrow_date", "due_date")],
+    _dangling_sql("loans", "loan_id", "student_id", "students"),
+    *[_dangling_sql(t, key, "book_id", "book_catalog") for t, key in [("loans", "loan_id"), ("inventory", "book_id"), ("book_analytics", "book_id")]],
+    "SELECT 'ratings', 'rating_range', 'rating', book_id || ':' || user_id, CAST(rating AS VARCHAR) FROM ratings "
+    "WHERE rating IS NULL OR rating NOT BETWEEN 1 AND 5",
+])

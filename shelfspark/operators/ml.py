@@ -14,11 +14,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.scores import popularity_level
+from shelfspark.operators.forest import Forest
 from shelfspark.operators.rankings import position_within_key
 
 POPULARITY_FEATURES = [
@@ -148,35 +148,10 @@ def predict_popularity(model: PipelineModel, df: DataFrame, features: list[str]
     )
 
 
-def train_demand_regressor(train: DataFrame, features: list[str] = DEMAND_FEATURES, trees: int = 250,
-                           seed: int = 42, max_depth: int = 15, bootstrap: bool = False,
-                           feature_share: str = "0.75", split_memory_mb: int = 256) -> PipelineModel:
-    """Random forest regressor; refuses an empty table.
-
-    Trees see every training row by default: demand has a few books far above the
-    rest (one book can carry a large share of all loans), and a tree whose bootstrap
-    sample misses such a book caps its prediction far below the book's demand.
-    The trees still differ because each split considers a random three quarters
-    of the features, so the forest averages out single-tree noise.
-    """
-    if train.limit(1).count() == 0:
-        raise ValueError("the training table is empty")
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=features, outputCol="features"),
-        RandomForestRegressor(numTrees=trees, seed=seed, featureSubsetStrategy=feature_share,
-                              labelCol="target", maxDepth=max_depth, maxBins=64, bootstrap=bootstrap,
-                              maxMemoryInMB=split_memory_mb, cacheNodeIds=True),
-    ])
-    return pipeline.fit(train)
-
-
-def predict_demand(model: PipelineModel, df: DataFrame, features: list[str] = DEMAND_FEATURES,
-                   keep: list[str] | None = None) -> DataFrame:
-    rows = prepare_features(df, features, keep=keep or ["book_id"])
-    return model.transform(rows).select(
-        *(keep or ["book_id"]),
-        F.col("prediction").alias("predicted_demand_score"),
-        F.array(*[F.lit(f) for f in features]).alias("features_used"),
+def predict_demand(forest: Forest, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    rows = prepare_features(df, forest.features, keep=keep or ["book_id"])
+    return forest.predict(rows, "predicted_demand_score").select(
+        *(keep or ["book_id"]), "predicted_demand_score", F.array(*[F.lit(f) for f in forest.features]).alias("features_used"),
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.utils import AnalysisException
 from shelfspark.operators import catalog as cat
 from shelfspark.operators import ml
 from shelfspark.operators.circulation import refresh_local_analytics
+from shelfspark.operators.forest import Forest, train_forest
 from shelfspark.plans.corpus import Corpus
 from shelfspark.session import new_output_dir
 from shelfspark.sources import files
@@ -196,8 +197,8 @@ def fit_demand_regressor(spark: SparkSession, dataset: DataFrame, out: str, tree
     rows = model_features_of(dataset)
     split_df = files.read_table(spark, _write(ml.split(rows), f"{out}/split"))
     train = split_df.filter(F.col("split") == "train")
-    model = ml.train_demand_regressor(train, trees=trees)
-    test = model.transform(split_df.filter(F.col("split") == "test"))
+    model = train_forest(train, ml.DEMAND_FEATURES, f"{out}/model/trees", trees=trees)
+    test = model.predict(split_df.filter(F.col("split") == "test"))
     counts = split_df.agg(
         F.count_if(F.col("split") == "train").alias("train_rows"),
         F.count_if(F.col("split") == "test").alias("test_rows"),
@@ -208,13 +209,22 @@ def fit_demand_regressor(spark: SparkSession, dataset: DataFrame, out: str, tree
     )
     files.write_json_lines(metrics.coalesce(1), f"{out}/metrics")
     metrics = files.read_json_lines(spark, f"{out}/metrics", "metric string, value double")
-    meta = spark.createDataFrame([(ml.DEMAND_FEATURES, ml.DEMAND_TARGET)], "features array<string>, target string")
-    save_model(model, meta, f"{out}/model")
-    imp = spark.createDataFrame(ml.feature_importance(model, ml.DEMAND_FEATURES), "feature string, importance double")
+    meta = spark.createDataFrame(
+        [(model.trees, model.groups, model.features, model.importance, ml.DEMAND_TARGET)],
+        "trees int, groups int, features array<string>, importance array<double>, target string",
+    )
+    files.write_json_lines(meta.coalesce(1), f"{out}/model/metadata")
+    imp = spark.createDataFrame([*zip(model.features, model.importance)], "feature string, importance double")
     files.write_json_lines(imp.coalesce(1), f"{out}/feature_importance")
     return RegressorRun(model, metrics, out, train.select("target"))
 
 
+def load_forest(spark: SparkSession, path: str) -> Forest:
+    """The demand model that was saved under ``path``."""
+    saved = files.read_json_lines(spark, f"{path}/metadata", "trees int, groups int, features array<string>, importance array<double>").first()
+    return Forest(f"{path}/trees", *saved)
+
+
 def train_demand_regressor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or new_output_dir(spark, "demand_regressor")
     t = Tables(spark, data_dir)
@@ -227,7 +237,7 @@ def predict_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     dataset = cat.hybrid_dataset(t.book_catalog, t.book_analytics, t.inventory)
     run = fit_demand_regressor(spark, dataset, out)
-    return ml.predict_demand(load_model(spark, f"{out}/model"), dataset)
+    return ml.predict_demand(load_forest(spark, f"{out}/model"), dataset)
 
 
 def rebuild_from(spark: SparkSession, catalog: DataFrame, analytics: DataFrame, inventory: DataFrame,

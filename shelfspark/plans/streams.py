@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators import ml
 from shelfspark.plans import catalog as catalog_plans
-from shelfspark.plans.ml import load_model, rebuild_from
+from shelfspark.plans.ml import load_forest, rebuild_from
 from shelfspark.session import new_output_dir
 from shelfspark.sources import files
 from shelfspark.sources.tables import Tables
@@ -71,7 +71,7 @@ def circulation_to_demand_forecast(spark: SparkSession, data_dir: str, out_dir:
     jobs.run_ledger(spark, command_feed(spark, data_dir), seed, f"{out}/ledger")
     inventory, loans, analytics = jobs.final_state(spark, f"{out}/ledger", seed)
     dataset, run, _ = rebuild_from(spark, seed.catalog, analytics, inventory, loans, f"{out}/model")
-    model = load_model(spark, f"{out}/model/regressor/model")
+    model = load_forest(spark, f"{out}/model/regressor/model")
     pred = ml.predict_demand(model, dataset)
     return dataset.select("book_id", "demand_score").join(pred, "book_id").select(
         "book_id", F.col("demand_score").cast("double"), "predicted_demand_score"

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.operators import ml
+from shelfspark.operators.forest import train_forest
 from shelfspark.plans import analytics
 from shelfspark.plans import ml as P
 
@@ -64,6 +66,25 @@ def test_plain_regressor_quality(spark, sf_small):
     assert metrics["mae"] >= 0 and metrics["rmse"] >= 0
 
 
+def test_predicted_demand_follows_the_stored_one(spark, sf_small):
+    rows = P.prepare_model_features(spark, sf_small).select("book_id", "target")
+    pred = P.predict_demand(spark, sf_small)
+    assert pred.count() == rows.count() and pred.first()["features_used"] == ml.DEMAND_FEATURES
+    joined = pred.join(rows, "book_id").withColumn("prediction", F.col("predicted_demand_score"))
+    assert ml.regression_metrics(joined).first().r2 >= 0.8
+    least, most, low, high = joined.agg(F.min("target"), F.max("target"), F.min("prediction"), F.max("prediction")).first()
+    assert least <= low <= high <= most
+
+
+def test_forest_in_groups(spark, tmp_path):
+    rows = spark.range(200).select((F.col("id") % 20).cast("double").alias("x"), F.lit(1.0).alias("same"), (3.0 * (F.col("id") % 20)).alias("target"))
+    forest = train_forest(rows, ["x", "same"], str(tmp_path), trees=7, per_group=3)
+    assert forest.groups == 3 and forest.importance == pytest.approx([1.0, 0.0])
+    assert ml.regression_metrics(forest.predict(rows)).first().r2 > 0.99
+    with pytest.raises(ValueError, match="empty"):
+        train_forest(rows.limit(0), ["x"], str(tmp_path / "none"))
+
+
 def test_forecast_after_the_feed_tracks_demand(spark, sf_small):
     from shelfspark.plans import streams
 

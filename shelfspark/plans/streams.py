@@ -56,10 +56,7 @@ def live_librarian_kpis(spark: SparkSession, data_dir: str, out_dir: str | None
     query = jobs.run_ledger(spark, command_feed(spark, data_dir), seed, out, every=every, as_of=as_of)
     if every:
         return query
-    inventory, loans, _ = jobs.final_state(spark, out, seed)
-    from shelfspark.operators.circulation import librarian_kpis
-
-    return librarian_kpis(t.book_catalog, inventory, t.students, loans, as_of)
+    return jobs.counters(seed, out, as_of)
 
 
 def circulation_to_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,7 +66,7 @@ def circulation_to_demand_forecast(spark: SparkSession, data_dir: str, out_dir:
     synced = catalog_plans.sync_snapshots(t, f"{out}/sync")
     seed = jobs.Snapshot(t.students, synced["book_catalog"], synced["book_analytics"], synced["inventory"], t.loans)
     jobs.run_ledger(spark, command_feed(spark, data_dir), seed, f"{out}/ledger")
-    inventory, loans, analytics = jobs.final_state(spark, f"{out}/ledger", seed)
+    inventory, loans, analytics = jobs.final_state(f"{out}/ledger", seed)
     dataset, run, _ = rebuild_from(spark, seed.catalog, analytics, inventory, loans, f"{out}/model")
     model = load_forest(spark, f"{out}/model/regressor/model")
     pred = ml.predict_demand(model, dataset)

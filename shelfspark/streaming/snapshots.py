@@ -1,8 +1,8 @@
-"""Rolling the operational snapshots forward with one batch of ledger outcomes."""
+"""The rows of the operational snapshots that one batch of ledger outcomes changes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import utc_date
@@ -10,8 +10,8 @@ from shelfspark.functions.dates import utc_date
 DEFAULT_LOAN_DAYS = 14
 
 
-def next_inventory(inventory: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Inventory after a batch: each touched book takes its state after its last command."""
+def changed_inventory(inventory: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The stock rows of all books with commands: each takes its state after the last one."""
     last = (
         outcomes.filter(F.col("has_inventory") & F.col("book_id").isNotNull())
         .groupBy("book_id")
@@ -23,7 +23,7 @@ def next_inventory(inventory: DataFrame, outcomes: DataFrame) -> DataFrame:
     old = inventory.select(
         "book_id", F.col("is_active").alias("_active"), F.col("last_update").alias("_upd")
     )
-    touched = last.join(old, "book_id", "left").select(
+    return last.join(old, "book_id", "left").select(
         "book_id",
         F.col("s.quantity_after").alias("quantity"),
         F.col("s.available_after").alias("available_quantity"),
@@ -31,11 +31,10 @@ def next_inventory(inventory: DataFrame, outcomes: DataFrame) -> DataFrame:
         F.coalesce("_active", F.lit(True)).alias("is_active"),
         F.coalesce("_ts", "_upd").alias("last_update"),
     )
-    return inventory.join(touched.select("book_id"), "book_id", "left_anti").unionByName(touched)
 
 
-def next_loans(loans: DataFrame, outcomes: DataFrame, days: int = DEFAULT_LOAN_DAYS) -> DataFrame:
-    """Loans after a batch: accepted checkouts added as open loans, accepted returns closed."""
+def changed_loans(loans: DataFrame, outcomes: DataFrame, days: int = DEFAULT_LOAN_DAYS) -> DataFrame:
+    """Loans made or returned: accepted checkouts as open loans, and loans with an accepted return, closed."""
     accepted = outcomes.filter(F.col("outcome") == "accepted")
     borrow = utc_date(F.col("ts"))
     opened = accepted.filter(F.col("op") == "checkout").select(
@@ -49,27 +48,10 @@ def next_loans(loans: DataFrame, outcomes: DataFrame, days: int = DEFAULT_LOAN_D
     returned = accepted.filter(F.col("op") == "return").groupBy("loan_id").agg(
         F.min(utc_date(F.col("ts"))).alias("_ret")
     )
-    return loans.unionByName(opened).join(returned, "loan_id", "left").select(
+    stored = loans.join(returned.select("loan_id"), "loan_id", "left_semi").select(loans.columns)
+    return stored.unionByName(opened).join(returned, "loan_id", "left").select(
         "loan_id", "student_id", "book_id", "borrow_date", "due_date",
         F.coalesce("_ret", "return_date").alias("return_date"),
         F.when(F.col("_ret").isNotNull(), F.lit("RETURNED")).otherwise(F.col("status")).alias("status"),
         "created_at",
     )
-
-
-def latest_batch_dir(spark: SparkSession, root: str, before: int) -> str | None:
-    """The folder ``root/batch=N`` with the largest N below ``before``, if any."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return None
-    best = None
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch="):
-            n = int(name.split("=", 1)[1])
-            if n < before and (best is None or n > best):
-                best = n
-    return None if best is None else f"{root}/batch={best}"

@@ -9,10 +9,14 @@ import tempfile
 
 import pandas as pd
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from shelfspark.plans import streams
 from shelfspark.schemas import COMMANDS, INVENTORY, LOANS
+from shelfspark.operators.circulation import librarian_kpis, refresh_local_analytics
+from shelfspark.sources.tables import Tables
 from shelfspark.streaming import jobs, ledger
+from shelfspark.streaming.layers import LayeredTable
 
 
 def replay(data_dir: str) -> dict[int, tuple]:
@@ -138,8 +142,6 @@ def test_restart_applies_nothing_twice(spark, sf_small):
         ("days", pa.int32()), ("quantity", pa.int64()), ("shelf_location", pa.string()),
     ])
     pq.write_table(pa.Table.from_pandas(feed.iloc[:half], schema=schema, preserve_index=False), f"{folder}/a.parquet")
-    from shelfspark.sources.tables import Tables
-
     t = Tables(spark, sf_small)
     seed = jobs.Snapshot(t.students, t.book_catalog, t.book_analytics, t.inventory, t.loans)
     out = tempfile.mkdtemp(prefix="run-")
@@ -150,5 +152,39 @@ def test_restart_applies_nothing_twice(spark, sf_small):
     got = jobs.ledger_outcomes(spark, out)
     assert got.count() == got.select("seq").distinct().count()
     assert sorted(got.collect()) == sorted(streams.circulation_ledger_batch(spark, sf_small).collect())
-    kpis_inputs = jobs.final_state(spark, out, seed)[1]
+    kpis_inputs = jobs.final_state(out, seed)[1]
     assert kpis_inputs.count() == kpis_inputs.select("loan_id").distinct().count()
+
+
+def test_counters_equal_a_recount_after_every_batch(spark, sf_small):
+    """The feed comes in several files, one per batch; each batch writes only the rows that it changes."""
+    folder, out, t = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-"), Tables(spark, sf_small)
+    seed = jobs.Snapshot(t.students, t.book_catalog, t.book_analytics, t.inventory, t.loans)
+    middle = t.commands.agg(F.percentile("seq", [0.3, 0.6]).alias("at")).first()["at"]
+    for batch, (low, high) in enumerate([(-1, middle[0]), (middle[0], middle[1]), (middle[1], 1 << 60)]):
+        t.commands.where((F.col("seq") > low) & (F.col("seq") <= high)).coalesce(1).write.mode("append").parquet(folder)
+        jobs.run_ledger(spark, jobs.read_command_stream(spark, folder), seed, out, as_of=streams.KPI_AS_OF)
+        inventory, loans, analytics = jobs.final_state(out, seed)
+        recount = librarian_kpis(t.book_catalog, inventory, t.students, loans, streams.KPI_AS_OF)
+        assert jobs.counters(seed, out, streams.KPI_AS_OF).collect() == recount.collect()
+        written = spark.read.parquet(f"{out}/state/loans/changes/batch={batch}")
+        assert 0 < written.count() <= spark.read.parquet(f"{out}/ledger/batch={batch}").where("outcome = 'accepted'").count()
+    done = spark.read.parquet(f"{out}/ledger").where("outcome = 'accepted'")
+    assert loans.count() == t.loans.count() + done.where("op = 'checkout'").count()
+    fresh = refresh_local_analytics(t.book_catalog, t.book_analytics, loans, books=done)
+    assert sorted(analytics.collect(), key=str) == sorted(fresh.collect(), key=str)
+    assert streams.live_librarian_kpis(spark, sf_small).collect() == recount.collect()
+
+
+def test_layers_are_merged_and_compacted(spark, tmp_path):
+    schema = "id long, v string"
+    table = LayeredTable(spark.createDataFrame([(1, "a"), (2, "b")], schema), "id", str(tmp_path), compact_every=3)
+    states = [{1: "a", 2: "b"}]
+    for batch, rows in enumerate([[(1, "c")], [(3, "d")], [(1, None)], [], [(2, "e"), (1, "f")]]):
+        # A batch that stops half way and runs again leaves no trace of the first attempt.
+        table.change(batch, spark.createDataFrame([(9, "lost")], schema))
+        table.change(batch, spark.createDataFrame(rows, schema))
+        states.append(states[-1] | dict(rows))
+    for batch, state in enumerate(states):
+        assert dict(table.before(batch).collect()) == state
+    assert sorted(p.name for p in (tmp_path / "base").iterdir()) == ["batch=2"]

@@ -92,19 +92,23 @@ def in_order_with_next(docs: DataFrame, key: str, text: str, parts: int) -> Data
     first one follows the last. Sorted by part, extra and key within partitions. Only the first key of every part
     reaches the driver.
     """
-    keys = docs.select(F.col(key).alias("key"))
+    # Documents without a key come before all others.
+    number = F.coalesce(F.col(key), F.lit(-(2**63)))
+    keys = docs.select(number.alias("key"))
     ranged = keys.repartitionByRange(parts, "key").groupBy(F.spark_partition_id()).agg(F.min("key").alias("first"))
-    firsts = np.array(sorted(row["first"] for row in ranged.where("first is not null").collect()), "int64")
+    firsts = np.array(sorted(row["first"] for row in ranged.collect()), "int64")
 
     @F.pandas_udf("array<int>")
     def parts_of(ids: pd.Series) -> pd.Series:
-        own = np.maximum(np.searchsorted(firsts, ids.fillna(-(1 << 63)).to_numpy("int64"), "right") - 1, 0)
+        own = np.maximum(np.searchsorted(firsts, ids.to_numpy("int64"), "right") - 1, 0)
         first = np.isin(ids, firsts)
         return pd.Series([[p, (p - 1) % len(firsts)] if x else [p] for p, x in zip(own.tolist(), first)], dtype=object)
 
-    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"), parts_of(F.col(key)).alias("parts"))
-    dealt = rows.select("key", "text", F.posexplode("parts").alias("extra", "part"))
-    return dealt.repartition(max(1, parts // 4), "part").sortWithinPartitions("part", "extra", "key", "text")
+    # Keys travel as text, because pandas would turn whole numbers next to nulls into floats.
+    named = F.col(key).cast("string").alias("key")
+    rows = docs.select(named, number.alias("number"), F.col(text).cast("string").alias("text"), parts_of(number).alias("parts"))
+    dealt = rows.select("key", "number", "text", F.posexplode("parts").alias("extra", "part"))
+    return dealt.repartition(max(1, parts // 4), "part").sortWithinPartitions("part", "extra", "number", "text")
 
 
 def fingerprint_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -114,7 +118,7 @@ def fingerprint_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
     the characters, rounded down, gives way to as many of the next text, or to all that it has. Returns the key, `n_chars`,
     the `edited` text, `fingerprint`, `edited_fingerprint`, and the likeness of the fingerprint to that of the edited text
     (`near_edited`) and to that of the next document (`near_next`). Null texts count as empty. Documents that share a key
-    follow one another in the order of their texts.
+    follow one another in the order of their texts; those without one come first, in the same order.
     """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,5 +141,5 @@ def fingerprint_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
         return doc, len(content), edited, *prints, likeness(signed, signed_edited), likeness(signed, after[4])
 
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    schema = f"`{key}` long, n_chars long, edited string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-    return in_order_with_next(docs, key, text, parts).select("part", "extra", "key", "text").mapInPandas(compare, schema)
+    schema = f"`{key}` string, n_chars long, edited string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    return in_order_with_next(docs, key, text, parts).select("part", "extra", "key", "text").mapInPandas(compare, schema).withColumn(key, F.col(key).cast("long"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.llm.text import unused_name
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -96,8 +98,9 @@ def judge_urls(
     judged = judged.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), allow + block))
     mean, total = F.col("mean"), F.col("total")
     lower = mean - deviations * F.sqrt(mean * (1 - mean) / (total + 1))
-    blocked = host_reputation(outcomes, suffixes).where(lower > bad_share).select(F.col("host").alias("bad_host"))
+    bad = unused_name(pages.columns, "bad_host")
+    blocked = host_reputation(outcomes, suffixes).where(lower > bad_share).select(F.col("host").alias(bad))
     by_rule = F.when(F.col("rule").isin(block), "block").when(F.col("rule").isNotNull(), "allow")
-    by_host = F.when(F.col("bad_host").isNotNull(), "block").otherwise("allow")
-    joined = judged.join(blocked, F.col("host") == F.col("bad_host"), "left")
+    by_host = F.when(F.col(bad).isNotNull(), "block").otherwise("allow")
+    joined = judged.join(blocked, F.col("host") == F.col(bad), "left")
     return joined.select(*own, "host", "path", "rule", F.coalesce(by_rule, by_host).alias("verdict"))

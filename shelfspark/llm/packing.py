@@ -17,6 +17,9 @@ from shelfspark.llm.bpe import SPLIT_PATTERN, parse_ranks, send_file
 #: Tokens of unpacked remainders that a task holds at most; they are packed together.
 POOL_TOKENS = 6_000_000
 
+#: The string that the vocabulary has as one token of its own wherever it stands in a text.
+END_OF_TEXT = "<|endoftext|>"
+
 
 class OpenWindows:
     """Windows with room left, in a segment tree over their remaining capacity."""
@@ -70,7 +73,8 @@ def best_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.
 
 @lru_cache(maxsize=2)
 def _encoding(vocabulary_file: bytes) -> tiktoken.Encoding:
-    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(vocabulary_file), special_tokens={})
+    ranks = parse_ranks(vocabulary_file)
+    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def pack_documents(
@@ -89,12 +93,12 @@ def pack_documents(
     sent = send_file(docs, vocabulary_path)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, next_id = _encoding(sent.value).encode_ordinary, TaskContext.get().partitionId() << 33
+        encode, next_id = _encoding(sent.value).encode, TaskContext.get().partitionId() << 33
         pool, held = [], 0
         for batch in batches:
             full = []
             for doc, content in zip(batch["key"], batch["text"]):
-                ids = np.array((encode(content) if content else []) + [end_token], "<u4")
+                ids = np.array((encode(content, allowed_special="all") if content else []) + [end_token], "<u4")
                 cut = len(ids) // size * size
                 full += [(doc, start, len(ids), ids[start : start + size]) for start in range(0, cut, size)]
                 if cut < len(ids):
@@ -115,9 +119,10 @@ def pack_documents(
             yield _rows(pool, first_id + window, offset)
 
     kind = docs.schema[key].dataType.simpleString()
-    schema = f"`{key}` {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    return rows.mapInPandas(pack, schema)
+    # Keys travel as text, because pandas would turn whole numbers next to nulls into floats.
+    schema = f"`{key}` string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+    rows = docs.select(F.col(key).cast("string").alias("key"), F.col(text).cast("string").alias("text"))
+    return rows.mapInPandas(pack, schema).withColumn(key, F.col(key).cast(kind))
 
 
 def _rows(pieces: list[tuple], sequence: np.ndarray, offset: np.ndarray) -> pd.DataFrame:

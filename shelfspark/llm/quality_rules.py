@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.text import words
+from shelfspark.llm.text import unused_name, words
 
 WHITE_SPACE, SYMBOLS = b" \t\n\v\f\r", b"#*$%&|<>"
 
@@ -152,5 +152,5 @@ def apply_rules(
         return pd.DataFrame(rows, columns=[*COUNTS, "base_failed", "kept"])
 
     own = [c for c in docs.columns if c not in (*COUNTS, "base_failed", "kept")]
-    judged = docs.select(*own, judge(F.col(text)).alias("_judged"))
-    return judged.select(*own, "_judged.*")
+    judged = unused_name(docs.columns, "judged")
+    return docs.select(*own, judge(F.col(text)).alias(judged)).select(*own, f"{judged}.*")

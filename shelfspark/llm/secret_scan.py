@@ -17,9 +17,14 @@ SHAPES = (
     ("hex", re.compile(r"[0-9a-f]{16,}"), 0, 16),
 )
 
+#: Names of credentials.
+NAMED = (
+    r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|auth(?:orization)?|bearer|"
+    r"(?:api|access|private|client|encryption|signing)[_\x20-]?(?:key|secret))"
+)
 #: Places where a credential is named and then given; the value is judged by what it costs to guess.
 CREDENTIAL = re.compile(
-    r"""(?ai)(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|auth(?:orization)?|bearer|(?:api|access|private|client|encryption|signing)[_\x20-]?(?:key|secret))"""
+    rf"(?ai){NAMED}"
     r"""["']?(?:\x20*(?:[:=]|=>|:=)\x20*|\x20is\x20)["'`]?([^\s"'`<>]{8,})"""
 )
 
@@ -36,6 +41,22 @@ WALKS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqr
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/._]?(?:0[1-9]|1[0-2])(?:[-/._]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:19|20)?\d\d")
 
 
+#: Words that are learned from the texts, most usual first, and the form that they have there.
+LEARNED_WORDS, WORD = 50_000, r"(?<![\p{L}\p{N}])\p{Lu}?\p{Ll}{2,23}(?![\p{L}\p{N}])"
+
+
+def learn_words(docs: DataFrame, text: str = "text", most: int = LEARNED_WORDS) -> dict[str, float]:
+    """The usual words of all texts in lower case, with what each costs to guess: the logarithm of its place.
+
+    A word counts once per text. What stands where a credential is set is no word there, however often the text is copied.
+    """
+    prose = F.regexp_replace(F.col(text).cast("string"), F.lit(rf"""(?i){NAMED}["']?\x20*[:=]\S?\x20*\S+"""), F.lit(" "))
+    found = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(prose, F.lit(WORD), F.lit(0)))).alias("word"))
+    usual = found.groupBy(F.lower("word").alias("word")).count().orderBy(F.col("count").desc(), "word").limit(most).collect()
+    words = [*COMMON_WORDS, *(row["word"] for row in usual)]
+    return {word: math.log2(rank + 2) for rank, word in reversed([*enumerate(words)])}
+
+
 def guess_bits(value: str, words: dict[str, float], enough: float = math.inf) -> float:
     """The cost of guessing a value, as the binary logarithm of the number of guesses.
 
@@ -105,12 +126,14 @@ def find_secrets(text: str, least_bits: float, words: dict[str, float]) -> list[
 def scan_secrets(docs: DataFrame, least_bits: float = 45.0, text: str = "text", spans: str = "secrets") -> DataFrame:
     """Add the column `spans`: kind, start and end (in characters, end exclusive) of every secret in the whole text.
 
-    Null and empty texts have an empty list. A column that is already called so is replaced.
+    Credential values made of words that the texts use elsewhere are cheap to guess, and so are no secrets. Null and empty
+    texts have an empty list. A column that is already called so is replaced.
     """
+    sent = docs.sparkSession.sparkContext.broadcast(learn_words(docs, text))
 
     @F.pandas_udf("array<struct<kind:string,start:int,end:int>>")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = {word: math.log2(rank + 2) for rank, word in enumerate(COMMON_WORDS)}
+        words = sent.value
         for texts in batches:
             found = [find_secrets(x, least_bits, words) if x else [] for x in texts]
             yield pd.Series([[{"kind": k, "start": a, "end": b} for a, b, k in spans] for spans in found], dtype=object)

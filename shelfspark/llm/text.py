@@ -24,3 +24,11 @@ class WordMemo(dict):
                 self.clear()
             self[word] = found
         return found
+
+
+def unused_name(columns: list[str], wanted: str) -> str:
+    """A column name that a table does not have yet: the wanted one, with underscores as long as it is taken."""
+    taken = {column.lower() for column in columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted

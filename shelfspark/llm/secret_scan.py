@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from collections.abc import Iterator
@@ -10,6 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.llm.stored import stored
+
 #: Shapes of secrets: kind, pattern, the group whose length counts, and its least length.
 SHAPES = (
     ("assign", re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), 2, 12),
@@ -48,12 +51,18 @@ LEARNED_WORDS, WORD = 50_000, r"(?<![\p{L}\p{N}])\p{Lu}?\p{Ll}{2,23}(?![\p{L}\p{
 def learn_words(docs: DataFrame, text: str = "text", most: int = LEARNED_WORDS) -> dict[str, float]:
     """The usual words of all texts in lower case, with what each costs to guess: the logarithm of its place.
 
-    A word counts once per text. What stands where a credential is set is no word there, however often the text is copied.
+    There are at most `most` of them, and rarer ones are left out together. A word counts once per text. What stands where a credential is set is no word there, however often the text is copied.
     """
     prose = F.regexp_replace(F.col(text).cast("string"), F.lit(rf"""(?i){NAMED}["']?\x20*[:=]\S?\x20*\S+"""), F.lit(" "))
     found = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(prose, F.lit(WORD), F.lit(0)))).alias("word"))
-    usual = found.groupBy(F.lower("word").alias("word")).count().orderBy(F.col("count").desc(), "word").limit(most).collect()
-    words = [*COMMON_WORDS, *(row["word"] for row in usual)]
+    counts = stored(found.groupBy(F.lower("word").alias("word")).count(), "usual-words")
+    # How many words there are of each order of frequency tells which orders fit into the list.
+    order = F.floor(4 * F.log2("count"))
+    sizes, least = counts.groupBy(order.alias("order")).count().orderBy(F.col("order").desc()).collect(), math.inf
+    for (level, _), total in zip(sizes, itertools.accumulate(size for _, size in sizes)):
+        least = level if total <= most else least
+    usual = counts.where(order >= least).collect()
+    words = [*COMMON_WORDS, *(row["word"] for row in sorted(usual, key=lambda row: (-row["count"], row["word"])))]
     return {word: math.log2(rank + 2) for rank, word in reversed([*enumerate(words)])}
 
 

@@ -1,36 +1,42 @@
 """Repeated lines across documents, found by an exact set-similarity join in DataFrame operations only.
 
 A line is the set of its words. Sorted rarest first, two lines can only be similar if they share one of their first few
-words, so lines are joined on those; length and position rule out most candidates, and the rest are verified.
+words, so lines are joined on those; length and position rule out most candidates, and the rest are verified. Texts stay
+where they are read: what is shuffled are numbers that stand for lines and words.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.llm.stored import stored
+from shelfspark.llm.text import unused_name
 
 #: Words are counted in so many buckets, which bounds the table of their frequencies. The order that follows from it
 #: decides how fast the join is, not what it finds.
 FREQUENCY_BUCKETS = 1 << 18
+#: The bits of a word's hash that are kept below its frequency.
+LOW = (1 << 55) - 1
+#: A document is known by its key and, where several texts share that, by a hash of the text.
+DOCUMENT = ("key", "version")
+PLACE = (*DOCUMENT, "at")
 
 
-def _words(line: Column) -> Column:
-    """Hashes of the distinct words of a line; case does not count, and words lie between spaces and tabs."""
-    words = F.split(F.lower(F.replace(line, F.lit("\t"), F.lit(" "))), " ")
-    return F.array_distinct(F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w)))
+def _split(text: Column) -> Column:
+    """The words of a text, and empty ones; case does not count."""
+    return F.split(F.lower(F.translate(text, "\t\n\r\x0b\x0c", "     ")), " ")
 
 
 def _bucket(word: Column) -> Column:
     return word.bitwiseAND(F.lit(FREQUENCY_BUCKETS - 1)).cast("int")
 
 
-def _ranks(lines: DataFrame) -> Column:
+def _ranks(docs: DataFrame) -> Column:
     """A table of how frequent the words of each bucket are, as a constant; only the counts reach the driver."""
-    words = lines.select(F.explode(F.split(F.lower(F.replace("line", F.lit("\t"), F.lit(" "))), " ")).alias("word"))
+    words = docs.select(F.explode(_split(F.col("text"))).alias("word"))
     counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count().collect()
     ranks = [0] * FREQUENCY_BUCKETS
     for row in counts:
@@ -38,10 +44,15 @@ def _ranks(lines: DataFrame) -> Column:
     return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
 
 
-def _rare_first(words: Column, ranks: Column) -> Column:
+def _distinct(line: Column, number) -> Column:
+    """Numbers for the distinct words of a line, made from their hashes."""
+    hashes = F.transform(_split(line), lambda word: number(F.xxhash64(word)))
+    return F.array_distinct(F.array_remove(hashes, number(F.xxhash64(F.lit("")))))
+
+
+def _rare_first(line: Column, ranks: Column) -> Column:
     """The words' hashes, below the frequency of their bucket, in ascending order."""
-    low = F.lit((1 << 55) - 1)
-    return F.sort_array(F.transform(words, lambda w: F.shiftleft(F.get(ranks, _bucket(w)), 55).bitwiseOR(w.bitwiseAND(low))))
+    return F.sort_array(_distinct(line, lambda h: F.shiftleft(F.get(ranks, _bucket(h)), 55).bitwiseOR(h.bitwiseAND(F.lit(LOW)))))
 
 
 def _similar(shared: Column, n: Column, m: Column, similarity: float) -> Column:
@@ -52,96 +63,93 @@ def _similar(shared: Column, n: Column, m: Column, similarity: float) -> Column:
 def _digest(words: Column) -> Column:
     """A number with one bit per word; bits that only one line has stand for words which the other lacks."""
     one = F.lit(1).cast("long")
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(F.call_function("shiftleft", one, (w % 64 + 64).cast("int") % 64)))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(F.call_function("shiftleft", one, w.bitwiseAND(F.lit(63)).cast("int"))))
 
 
 def _entry(words: Column, similarity: float) -> Column:
-    """The number of words, their digest, and the rare ones of which similar lines share at least one."""
+    """The number of words, their digest, the rare ones of which similar lines share at least one, and the ends.
+
+    The ends are the least and the greatest hash, which similar lines are likely to share.
+    """
     n = F.size(words)
     keep = n - F.ceil(n * similarity - 1e-9).cast("int") + 1
-    return F.struct(n.alias("n"), _digest(words).alias("bits"), F.slice(words, F.lit(1), keep).alias("prefix"))
-
+    hashes = F.transform(words, lambda w: w.bitwiseAND(F.lit(LOW)))
+    ends = F.array(F.array_min(hashes), F.array_max(hashes))
+    return F.struct(n.alias("n"), _digest(words).alias("bits"), F.slice(words, F.lit(1), keep).alias("prefix"), ends.alias("ends"))
 
-#: A document is known by its key and, where several texts share that, by a hash of the text.
-DOCUMENT = ("key", "version")
-LINE = (*DOCUMENT, "at")
-#: What the rows of the join tell of a line: its place, its number of words, the word's rank in it, and its digest.
-ENTRY = (*LINE, "n", "rank", "bits")
 
+def _possible(similarity: float, ranked: bool) -> Column:
+    """Whether lines `a` and `b` can be similar by their sizes and digests and, if ranked, by the word that joined them.
 
-def _possible(one: dict[str, Column], other: dict[str, Column], similarity: float) -> Column:
-    """Whether two lines can be similar, if the word by which they were joined is the first that they share.
-
-    Then all they share lies from there on. Every similar pair is also joined by its first shared word, so none is lost.
+    If that is the first word that they share, all they share lies from there on. Every similar pair is also joined by its
+    first shared word, so none is lost.
     """
-    n, m = one["n"], other["n"]
+    n, m = F.col("a.n"), F.col("b.n")
 
-    def lacking(a: dict[str, Column], b: dict[str, Column]) -> Column:
-        return F.bit_count(a["bits"].bitwiseAND(F.bitwise_not(b["bits"])))
+    def lacking(one: str, other: str) -> Column:
+        return F.bit_count(F.col(f"{one}.bits").bitwiseAND(F.bitwise_not(F.col(f"{other}.bits"))))
 
-    from_there = F.least(n - one["rank"], m - other["rank"])
-    by_digest = F.least(n - lacking(one, other), m - lacking(other, one))
-    return _similar(from_there, n, m, similarity) & _similar(by_digest, n, m, similarity)
+    bounds = [F.least(n - lacking("a", "b"), m - lacking("b", "a"))]
+    if ranked:
+        bounds.insert(0, F.least(n - F.col("a.rank"), m - F.col("b.rank")))
+    possible = [_similar(bound, n, m, similarity) for bound in bounds]
+    return possible[0] & possible[-1]
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Of pairs of lines, given by their places: those later ones that are similar to the early one."""
-    for side in ("later", "early"):
-        named = lines.select(*(F.col(c).alias(f"{side}_{c}") for c in (*LINE, "line")))
-        pairs = pairs.join(named, [f"{side}_{c}" for c in LINE])
-    compared = pairs.withColumns({side: _words(F.col(f"{side}_line")) for side in ("later", "early")})
-    similar = _similar(F.size(F.array_intersect("later", "early")), F.size("later"), F.size("early"), similarity)
-    return compared.where(similar).select(*(f"later_{c}" for c in LINE)).distinct().toDF(*LINE)
+def _later(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Of pairs (`one`, `other`) of lines, the later line of each pair that is similar by its whole words."""
+    pairs = stored(pairs.distinct(), "lines-pairs")
+    wanted = stored(pairs.select(F.explode(F.array("one", "other")).alias("line_id")).distinct(), "lines-wanted")
+    texts = lines.join(wanted, "line_id", "left_semi").groupBy("line_id")
+    texts = stored(texts.agg(F.min(F.struct(*PLACE)).alias("place"), F.first("line").alias("line")), "lines-texts")
+    for side in ("one", "other"):
+        words = _distinct(F.col("line"), lambda h: h).alias(f"{side}_words")
+        pairs = pairs.join(texts.select(F.col("line_id").alias(side), F.col("place").alias(f"{side}_place"), words), side)
+    sizes = [F.size(f"{side}_words") for side in ("one", "other")]
+    similar = pairs.where(_similar(F.size(F.array_intersect("one_words", "other_words")), *sizes, similarity))
+    later = F.when(F.col("one_place") < F.col("other_place"), F.col("other")).otherwise(F.col("one"))
+    return similar.select(later.alias("line_id")).distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
     """Of the documents (`key`, `version`, `text`): the lines to remove, as one array of line numbers (`lines`) for each."""
     lines = docs.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.where(F.translate("line", " \t", "") != "").withColumn("line_id", F.xxhash64("line"))
-
-    # Equal lines count once, at their first place.
-    first = lines.groupBy("line_id").agg(F.min(F.struct(*LINE)).alias("place"), F.first("line").alias("line"), F.count("*").alias("times"))
-    unique = stored(first.select("line_id", "place.*", "line", "times"), "lines-unique")
-    words = _rare_first(_words(F.col("line")), _ranks(unique))
-    # The words are bound inside one expression, so that they are hashed and sorted once for all that is made of them.
-    described = unique.select(*LINE, F.inline(F.transform(F.array(words), lambda w: _entry(w, similarity))))
-    prefixes = described.select(*LINE, "n", "bits", F.posexplode("prefix").alias("rank", "word"))
-
-    # Words in the prefixes of several lines, each with the earliest of these lines.
-    by_word = Window.partitionBy("word")
-    found = prefixes.withColumn("early", F.min(F.struct(*ENTRY)).over(by_word))
-    found = found.withColumn("times", F.count("*").over(by_word)).where("times > 1").drop("times")
-    shared = stored(found, "lines-shared")
-
-    def pairs_of(rows: DataFrame, early: dict[str, Column]) -> DataFrame:
-        rows = rows.where(F.struct(*(early[c] for c in LINE)) < F.struct(*LINE))
-        rows = rows.where(_possible({c: F.col(c) for c in ENTRY}, early, similarity))
-        named = [*(F.col(c).alias(f"later_{c}") for c in LINE), *(early[c].alias(f"early_{c}") for c in LINE)]
-        return rows.select(*named).distinct()
-
-    pairs = stored(pairs_of(shared, {c: F.col("early")[c] for c in ENTRY}), "lines-first-pairs")
-    removed = stored(_verified(pairs, unique, similarity), "lines-removed")
-
-    # The lines that are left are compared with all earlier lines that share a word of the prefixes.
-    left = shared.drop("early").join(removed, [*LINE], "left_anti")
-    others = shared.select("word", *(F.col(c).alias(f"other_{c}") for c in ENTRY))
-    rest = stored(pairs_of(left.join(others, "word"), {c: F.col(f"other_{c}") for c in ENTRY}), "lines-pairs")
-    removed = removed.union(_verified(rest, unique, similarity))
-
-    places = unique.select("line_id", *LINE, "times").join(removed.withColumn("gone", F.lit(True)), [*LINE], "left")
-    places = places.where(F.col("gone") | (F.col("times") > 1)).select("line_id", F.struct(*LINE).alias("place"), "gone")
-    places = stored(places, "lines-places")
-    listed = lines.select("line_id", *LINE).join(places, "line_id").where(F.col("gone") | (F.struct(*LINE) != F.col("place")))
+    lines = lines.where(F.translate("line", " \t\r\x0b\x0c", "") != "").withColumn("line_id", F.xxhash64("line"))
+
+    # Equal lines count once, at their first place. The words are bound inside one expression, so that they are hashed and
+    # sorted once for all that is made of them.
+    words = _rare_first(F.col("line"), _ranks(docs))
+    described = lines.select("line_id", *PLACE, F.inline(F.transform(F.array(words), lambda w: _entry(w, similarity))))
+    entry = [F.first(c).alias(c) for c in ("n", "bits", "prefix", "ends")]
+    first = described.groupBy("line_id").agg(F.min(F.struct(*PLACE)).alias("place"), F.count("*").alias("times"), *entry)
+    unique = stored(first, "lines-unique")
+
+    # Most lines of a large group of similar ones are found by comparing each with the earliest that has the same end.
+    ends = unique.select("line_id", "place", "n", "bits", F.explode("ends").alias("word"))
+    early = ends.groupBy("word").agg(F.min(F.struct("place", "line_id", "n", "bits")).alias("early"), F.count("*").alias("rows"))
+    early = early.where("rows > 1").select("word", "early.*")
+    near = ends.alias("a").join(early.alias("b"), "word").where((F.col("a.line_id") != F.col("b.line_id")) & _possible(similarity, False))
+    removed = stored(_later(near.select(F.col("a.line_id").alias("one"), F.col("b.line_id").alias("other")), lines, similarity), "lines-removed")
+
+    # The lines that are left are compared with all lines that share a word of the prefixes.
+    known = unique.join(removed.withColumn("gone", F.lit(True)), "line_id", "left")
+    prefixes = known.select("line_id", "n", "bits", F.col("gone").isNull().alias("open"), F.posexplode("prefix").alias("rank", "word"))
+    undecided = (F.col("a.line_id") < F.col("b.line_id")) & (F.col("a.open") | F.col("b.open"))
+    rest = prefixes.alias("a").join(prefixes.alias("b"), (F.col("a.word") == F.col("b.word")) & undecided & _possible(similarity, True))
+    more = _later(rest.select(F.col("a.line_id").alias("one"), F.col("b.line_id").alias("other")), lines, similarity)
+    removed = stored(removed.union(more).distinct(), "lines-all-removed")
+
+    places = unique.select("line_id", "place", "times").join(removed.withColumn("gone", F.lit(True)), "line_id", "left")
+    places = stored(places.where(F.col("gone") | (F.col("times") > 1)).select("line_id", "place", "gone"), "lines-places")
+    listed = lines.select("line_id", *PLACE).join(places, "line_id").where(F.col("gone") | (F.struct(*PLACE) != F.col("place")))
     return stored(listed.groupBy(*DOCUMENT).agg(F.collect_set("at").alias("lines")), "lines-repeated")
 
 
-def _with_version(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Add `_version`: a hash of the text where the key also has other texts, otherwise 0."""
-    content = F.xxhash64(F.col(text).cast("string"))
-    keys = docs.groupBy(F.col(key).alias("_shared")).agg((F.min(content) < F.max(content)).alias("_several"))
-    keys = stored(keys.where("_several and _shared is not null").select("_shared"), "lines-shared-keys")
-    version = F.when(F.col("_shared").isNull(), F.lit(0).cast("long")).otherwise(content)
-    return docs.join(keys, F.col(key) == F.col("_shared"), "left").withColumn("_version", version).drop("_shared")
+def _shared_keys(docs: DataFrame) -> DataFrame:
+    """The keys (`shared`) that several different texts have, of documents (`key`, `text`)."""
+    content = F.xxhash64("text")
+    keys = docs.groupBy(F.col("key").alias("shared")).agg((F.min(content) < F.max(content)).alias("several"))
+    return stored(keys.where("several and shared is not null").select("shared"), "lines-shared-keys")
 
 
 def remove_repeated_lines(
@@ -150,20 +158,29 @@ def remove_repeated_lines(
     """Remove every line whose words are similar enough (Jaccard) to those of an earlier line of any document.
 
     Earlier means a lower key, or the same key and a lower line number; the first of several similar lines always stays.
-    Lines without a word stay too. All columns and rows are kept. `n_lines` and `n_removed` are added or
-    replaced; a null text has no lines and stays null. Rows without a key stay as they are. Different texts that share a key are
-    documents of their own, in the order of a hash; rows that share both are one document, and all keep its first lines.
+    Words lie between spaces and the control characters 9 to 13, and lines without a word stay. All columns and rows are
+    kept. `n_lines` and `n_removed` are added or replaced; a null text has no lines and stays null. Rows without a key stay
+    as they are. Different texts that share a key are documents of their own, in the order of a hash; rows that share both
+    are one document, and all keep its first lines.
     """
     own = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    docs = _with_version(docs.select(*own), key, text)
-    rows = docs.select(F.col(key).alias("key"), F.col("_version").alias("version"), F.col(text).cast("string").alias("text"))
-    repeated = repeated_lines(rows.where("key is not null and text is not null"), similarity)
-    repeated = repeated.select(F.col("key").alias("_key"), F.col("version").alias("_of"), F.col("lines").alias("_lines"))
-    joined = docs.join(repeated, (F.col(key) == F.col("_key")) & (F.col("_version") == F.col("_of")), "left")
+    version, shared, of_key, of_version, gone = (unused_name(own, c) for c in ("_version", "_shared", "_key", "_of", "_lines"))
+    keys = _shared_keys(docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))).toDF(shared)
+    docs = docs.select(*own).join(keys, F.col(key) == F.col(shared), "left")
+    content = F.xxhash64(F.col(text).cast("string"))
+    docs = docs.withColumn(version, F.when(F.col(shared).isNull(), F.lit(0).cast("long")).otherwise(content))
+    rows = docs.select(F.col(key).alias("key"), F.col(version).alias("version"), F.col(text).cast("string").alias("text"))
+    repeated = repeated_lines(rows.where("key is not null and text is not null"), similarity).toDF(of_key, of_version, gone)
+    joined = docs.join(repeated, (F.col(key) == F.col(of_key)) & (F.col(version) == F.col(of_version)), "left")
+
+    def kept(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(gone))
+        return F.array_join(F.transform(left, lambda at: F.get(lines, at)), "\n")
+
     lines = F.split(F.col(text), "\n")
-    kept = F.array_join(F.filter(lines, lambda line, at: ~F.array_contains("_lines", at)), "\n")
-    counts = [F.coalesce(F.size(x), F.lit(0)).cast("long") for x in (lines, F.col("_lines"))]
-    new_text = F.when(F.col("_lines").isNull(), F.col(text)).otherwise(kept).alias(text)
+    # The lines are bound inside one expression, so that a text is split once and not for each of its lines.
+    new_text = F.when(F.col(gone).isNull(), F.col(text)).otherwise(F.get(F.transform(F.array(lines), kept), F.lit(0))).alias(text)
+    counts = [F.coalesce(F.size(x), F.lit(0)).cast("long") for x in (lines, F.col(gone))]
     return joined.select(
         *(new_text if c == text else F.col(c) for c in own), counts[0].alias("n_lines"), counts[1].alias("n_removed")
     )

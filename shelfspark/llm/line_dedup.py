@@ -67,15 +67,14 @@ def _digest(words: Column) -> Column:
 
 
 def _entry(words: Column, similarity: float) -> Column:
-    """The number of words, their digest, the rare ones of which similar lines share at least one, and the ends.
+    """The number of words, their digest, the rare ones of which similar lines share at least one, and the least hash.
 
-    The ends are the least and the greatest hash, which similar lines are likely to share.
+    That is the same for most pairs of similar lines.
     """
     n = F.size(words)
     keep = n - F.ceil(n * similarity - 1e-9).cast("int") + 1
-    hashes = F.transform(words, lambda w: w.bitwiseAND(F.lit(LOW)))
-    ends = F.array(F.array_min(hashes), F.array_max(hashes))
-    return F.struct(n.alias("n"), _digest(words).alias("bits"), F.slice(words, F.lit(1), keep).alias("prefix"), ends.alias("ends"))
+    least = F.array_min(F.transform(words, lambda w: w.bitwiseAND(F.lit(LOW))))
+    return F.struct(n.alias("n"), _digest(words).alias("bits"), F.slice(words, F.lit(1), keep).alias("prefix"), least.alias("least"))
 
 
 def _possible(similarity: float, ranked: bool) -> Column:
@@ -120,15 +119,15 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
     # sorted once for all that is made of them.
     words = _rare_first(F.col("line"), _ranks(docs))
     described = lines.select("line_id", *PLACE, F.inline(F.transform(F.array(words), lambda w: _entry(w, similarity))))
-    entry = [F.first(c).alias(c) for c in ("n", "bits", "prefix", "ends")]
+    entry = [F.first(c).alias(c) for c in ("n", "bits", "prefix", "least")]
     first = described.groupBy("line_id").agg(F.min(F.struct(*PLACE)).alias("place"), F.count("*").alias("times"), *entry)
     unique = stored(first, "lines-unique")
 
-    # Most lines of a large group of similar ones are found by comparing each with the earliest that has the same end.
-    ends = unique.select("line_id", "place", "n", "bits", F.explode("ends").alias("word"))
-    early = ends.groupBy("word").agg(F.min(F.struct("place", "line_id", "n", "bits")).alias("early"), F.count("*").alias("rows"))
-    early = early.where("rows > 1").select("word", "early.*")
-    near = ends.alias("a").join(early.alias("b"), "word").where((F.col("a.line_id") != F.col("b.line_id")) & _possible(similarity, False))
+    # Most lines of a large group of similar ones are found by comparing each with an early one that has the same least hash.
+    candidate = F.struct(F.col("place.key").alias("key"), "line_id", "n", "bits")
+    early = unique.groupBy("least").agg(F.min(candidate).alias("early"), F.count("*").alias("rows"))
+    early = early.where("rows > 1").select("least", "early.*")
+    near = unique.alias("a").join(early.alias("b"), "least").where((F.col("a.line_id") != F.col("b.line_id")) & _possible(similarity, False))
     removed = stored(_later(near.select(F.col("a.line_id").alias("one"), F.col("b.line_id").alias("other")), lines, similarity), "lines-removed")
 
     # The lines that are left are compared with all lines that share a word of the prefixes.

@@ -8,6 +8,8 @@ where they are read: what is shuffled are numbers that stand for lines and words
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ LOW = (1 << 55) - 1
 #: A document is known by its key and, where several texts share that, by a hash of the text.
 DOCUMENT = ("key", "version")
 PLACE = (*DOCUMENT, "at")
+#: Two digests of a line's words rule out nearly all pairs that are not similar, where one would leave many long lines.
+DIGESTS = ("bits", "more_bits")
 
 
 def _split(text: Column) -> Column:
@@ -60,21 +64,30 @@ def _similar(shared: Column, n: Column, m: Column, similarity: float) -> Column:
     return 100 * shared >= percent * (n + m - shared)
 
 
-def _digest(words: Column) -> Column:
-    """A number with one bit per word; bits that only one line has stand for words which the other lacks."""
+def _digest(words: Column, skip: int) -> Column:
+    """A number with one bit per word, chosen by six bits of its hash after the skipped ones.
+
+    Bits that only one line has stand for words which the other lacks.
+    """
     one = F.lit(1).cast("long")
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(F.call_function("shiftleft", one, w.bitwiseAND(F.lit(63)).cast("int"))))
+
+    def with_bit(bits: Column, word: Column) -> Column:
+        place = F.shiftright(word, skip).bitwiseAND(F.lit(63)).cast("int")
+        return bits.bitwiseOR(F.call_function("shiftleft", one, place))
+
+    return F.aggregate(words, F.lit(0).cast("long"), with_bit)
 
 
 def _entry(words: Column, similarity: float) -> Column:
-    """The number of words, their digest, the rare ones of which similar lines share at least one, and the least hash.
+    """The number of words, two digests of them, the rare ones of which similar lines share at least one, and the least hash.
 
     That is the same for most pairs of similar lines.
     """
     n = F.size(words)
     keep = n - F.ceil(n * similarity - 1e-9).cast("int") + 1
     least = F.array_min(F.transform(words, lambda w: w.bitwiseAND(F.lit(LOW))))
-    return F.struct(n.alias("n"), _digest(words).alias("bits"), F.slice(words, F.lit(1), keep).alias("prefix"), least.alias("least"))
+    digests = [_digest(words, skip).alias(name) for name, skip in zip(DIGESTS, (0, 20))]
+    return F.struct(n.alias("n"), *digests, F.slice(words, F.lit(1), keep).alias("prefix"), least.alias("least"))
 
 
 def _possible(similarity: float, ranked: bool) -> Column:
@@ -85,14 +98,12 @@ def _possible(similarity: float, ranked: bool) -> Column:
     """
     n, m = F.col("a.n"), F.col("b.n")
 
-    def lacking(one: str, other: str) -> Column:
-        return F.bit_count(F.col(f"{one}.bits").bitwiseAND(F.bitwise_not(F.col(f"{other}.bits"))))
+    def lacking(one: str, other: str, digest: str) -> Column:
+        return F.bit_count(F.col(f"{one}.{digest}").bitwiseAND(F.bitwise_not(F.col(f"{other}.{digest}"))))
 
-    bounds = [F.least(n - lacking("a", "b"), m - lacking("b", "a"))]
-    if ranked:
-        bounds.insert(0, F.least(n - F.col("a.rank"), m - F.col("b.rank")))
-    possible = [_similar(bound, n, m, similarity) for bound in bounds]
-    return possible[0] & possible[-1]
+    bounds = [F.least(n - F.col("a.rank"), m - F.col("b.rank"))] if ranked else []
+    bounds += [F.least(n - lacking("a", "b", digest), m - lacking("b", "a", digest)) for digest in DIGESTS]
+    return reduce(and_, (_similar(bound, n, m, similarity) for bound in bounds))
 
 
 def _later(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
@@ -119,12 +130,12 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
     # sorted once for all that is made of them.
     words = _rare_first(F.col("line"), _ranks(docs))
     described = lines.select("line_id", *PLACE, F.inline(F.transform(F.array(words), lambda w: _entry(w, similarity))))
-    entry = [F.first(c).alias(c) for c in ("n", "bits", "prefix", "least")]
+    entry = [F.first(c).alias(c) for c in ("n", *DIGESTS, "prefix", "least")]
     first = described.groupBy("line_id").agg(F.min(F.struct(*PLACE)).alias("place"), F.count("*").alias("times"), *entry)
     unique = stored(first, "lines-unique")
 
     # Most lines of a large group of similar ones are found by comparing each with an early one that has the same least hash.
-    candidate = F.struct(F.col("place.key").alias("key"), "line_id", "n", "bits")
+    candidate = F.struct(F.col("place.key").alias("key"), "line_id", "n", *DIGESTS)
     early = unique.groupBy("least").agg(F.min(candidate).alias("early"), F.count("*").alias("rows"))
     early = early.where("rows > 1").select("least", "early.*")
     near = unique.alias("a").join(early.alias("b"), "least").where((F.col("a.line_id") != F.col("b.line_id")) & _possible(similarity, False))
@@ -132,7 +143,7 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
 
     # The lines that are left are compared with all lines that share a word of the prefixes.
     known = unique.join(removed.withColumn("gone", F.lit(True)), "line_id", "left")
-    prefixes = known.select("line_id", "n", "bits", F.col("gone").isNull().alias("open"), F.posexplode("prefix").alias("rank", "word"))
+    prefixes = known.select("line_id", "n", *DIGESTS, F.col("gone").isNull().alias("open"), F.posexplode("prefix").alias("rank", "word"))
     undecided = (F.col("a.line_id") < F.col("b.line_id")) & (F.col("a.open") | F.col("b.open"))
     rest = prefixes.alias("a").join(prefixes.alias("b"), (F.col("a.word") == F.col("b.word")) & undecided & _possible(similarity, True))
     more = _later(rest.select(F.col("a.line_id").alias("one"), F.col("b.line_id").alias("other")), lines, similarity)

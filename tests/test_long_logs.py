@@ -19,7 +19,7 @@ def test_no_task_looks_for_repeats_in_a_large_part(spark, monkeypatch):
     assert sorted(map(tuple, cleaned.collect())) == sorted({row for row in rows if None not in row and 1 <= row[2] <= 5})
 
 
-CASES = [(A.top_raters, A.TOP_RATERS_SQL), (A.user_profiles, A.USER_PROFILES_SQL)]
+CASES = [(A.top_raters, A.TOP_RATERS_SQL), (A.user_profiles, A.USER_PROFILES_SQL), (A.enrich_books, A.ENRICHED_BOOKS_SQL)]
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,16 +21,21 @@ from shelfspark.llm.text import unused_name
 FREQUENCY_BUCKETS = 1 << 18
 #: The bits of a word's hash that are kept below its frequency.
 LOW = (1 << 55) - 1
+#: The bits by which rare words are joined. Where two words coincide, lines are compared in vain.
+SHORT = (1 << 31) - 1
 #: A document is known by its key and, where several texts share that, by a hash of the text.
 DOCUMENT = ("key", "version")
 PLACE = (*DOCUMENT, "at")
-#: Two digests of a line's words rule out nearly all pairs that are not similar, where one would leave many long lines.
-DIGESTS = ("bits", "more_bits")
+#: Together these rule out nearly all pairs that are not similar. For lines of few words the first is enough.
+DIGESTS = ("bits", "half_bits")
+FEW_WORDS = 48
+#: What words lie between: spaces and the control characters 9 to 13.
+SPACE = r"[ \t\n\x0B\f\r]+"
 
 
-def _split(text: Column) -> Column:
-    """The words of a text, and empty ones; case does not count."""
-    return F.split(F.lower(F.translate(text, "\t\n\r\x0b\x0c", "     ")), " ")
+def _words(text: Column) -> Column:
+    """The words of a text, and perhaps an empty one; case does not count."""
+    return F.split(F.lower(text), SPACE)
 
 
 def _bucket(word: Column) -> Column:
@@ -40,7 +44,7 @@ def _bucket(word: Column) -> Column:
 
 def _ranks(docs: DataFrame) -> Column:
     """A table of how frequent the words of each bucket are, as a constant; only the counts reach the driver."""
-    words = docs.select(F.explode(_split(F.col("text"))).alias("word"))
+    words = docs.select(F.explode(_words(F.col("text"))).alias("word"))
     counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count().collect()
     ranks = [0] * FREQUENCY_BUCKETS
     for row in counts:
@@ -48,15 +52,9 @@ def _ranks(docs: DataFrame) -> Column:
     return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
 
 
-def _distinct(line: Column, number) -> Column:
-    """Numbers for the distinct words of a line, made from their hashes."""
-    hashes = F.transform(_split(line), lambda word: number(F.xxhash64(word)))
-    return F.array_distinct(F.array_remove(hashes, number(F.xxhash64(F.lit("")))))
-
-
-def _rare_first(line: Column, ranks: Column) -> Column:
-    """The words' hashes, below the frequency of their bucket, in ascending order."""
-    return F.sort_array(_distinct(line, lambda h: F.shiftleft(F.get(ranks, _bucket(h)), 55).bitwiseOR(h.bitwiseAND(F.lit(LOW)))))
+def _distinct(line: Column) -> Column:
+    """The hashes of the distinct words of a line."""
+    return F.array_distinct(F.array_remove(F.transform(_words(line), lambda word: F.xxhash64(word)), F.xxhash64(F.lit(""))))
 
 
 def _similar(shared: Column, n: Column, m: Column, similarity: float) -> Column:
@@ -64,92 +62,98 @@ def _similar(shared: Column, n: Column, m: Column, similarity: float) -> Column:
     return 100 * shared >= percent * (n + m - shared)
 
 
-def _digest(words: Column, skip: int) -> Column:
-    """A number with one bit per word, chosen by six bits of its hash after the skipped ones.
-
-    Bits that only one line has stand for words which the other lacks.
-    """
-    one = F.lit(1).cast("long")
-
-    def with_bit(bits: Column, word: Column) -> Column:
-        place = F.shiftright(word, skip).bitwiseAND(F.lit(63)).cast("int")
-        return bits.bitwiseOR(F.call_function("shiftleft", one, place))
+def _digest(words: Column, of_all: bool) -> Column:
+    """64 bits, each of which says whether an odd number of words chose it; either all words choose, or half of them."""
+    def with_word(bits: Column, word: Column) -> Column:
+        one = F.lit(1).cast("long") if of_all else F.shiftright(word, 6).bitwiseAND(F.lit(1))
+        return bits.bitwiseXOR(F.call_function("shiftleft", one, word.bitwiseAND(F.lit(63)).cast("int")))
 
-    return F.aggregate(words, F.lit(0).cast("long"), with_bit)
+    return F.aggregate(words, F.lit(0).cast("long"), with_word)
 
 
-def _entry(words: Column, similarity: float) -> Column:
-    """The number of words, two digests of them, the rare ones of which similar lines share at least one, and the least hash.
+def _entry(words: Column, ranks: Column, similarity: float) -> Column:
+    """The number of words, digests of them, the rare ones of which similar lines share at least one, and two of the hashes.
 
-    That is the same for most pairs of similar lines.
+    The least and the greatest hash are the same for most pairs of similar lines.
     """
     n = F.size(words)
     keep = n - F.ceil(n * similarity - 1e-9).cast("int") + 1
-    least = F.array_min(F.transform(words, lambda w: w.bitwiseAND(F.lit(LOW))))
-    digests = [_digest(words, skip).alias(name) for name, skip in zip(DIGESTS, (0, 20))]
-    return F.struct(n.alias("n"), *digests, F.slice(words, F.lit(1), keep).alias("prefix"), least.alias("least"))
+    ranked = F.transform(words, lambda h: F.shiftleft(F.get(ranks, _bucket(h)), 55).bitwiseOR(h.bitwiseAND(F.lit(LOW))))
+    rare = F.transform(F.slice(F.sort_array(ranked), F.lit(1), keep), lambda w: w.bitwiseAND(F.lit(SHORT)).cast("int"))
+    of_half = F.when(n > FEW_WORDS, _digest(words, False)).otherwise(0)
+    digests = [digest.alias(name) for name, digest in zip(DIGESTS, (_digest(words, True), of_half))]
+    ends = [F.shiftright(end(words), 32).cast("int").alias(name) for name, end in (("least", F.array_min), ("greatest", F.array_max))]
+    return F.struct(n.alias("n"), *digests, rare.alias("prefix"), *ends)
 
 
-def _possible(similarity: float, ranked: bool) -> Column:
-    """Whether lines `a` and `b` can be similar by their sizes and digests and, if ranked, by the word that joined them.
+def _possible(n: Column, m: Column, similarity: float) -> Column:
+    """Whether lines `a` and `b` of `n` and `m` words can be similar: every bit that differs stands for a word of only one."""
+    of_all, of_half = (F.col(f"a.{digest}").bitwiseXOR(F.col(f"b.{digest}")) for digest in DIGESTS)
+    both = F.bit_count(of_half) + F.bit_count(of_half.bitwiseXOR(of_all))
+    only_one = F.when(F.least(n, m) > FEW_WORDS, both).otherwise(F.bit_count(of_all))
+    return _similar(F.shiftright(n + m - only_one, 1), n, m, similarity)
 
-    If that is the first word that they share, all they share lies from there on. Every similar pair is also joined by its
-    first shared word, so none is lost.
-    """
-    n, m = F.col("a.n"), F.col("b.n")
 
-    def lacking(one: str, other: str, digest: str) -> Column:
-        return F.bit_count(F.col(f"{one}.{digest}").bitwiseAND(F.bitwise_not(F.col(f"{other}.{digest}"))))
-
-    bounds = [F.least(n - F.col("a.rank"), m - F.col("b.rank"))] if ranked else []
-    bounds += [F.least(n - lacking("a", "b", digest), m - lacking("b", "a", digest)) for digest in DIGESTS]
-    return reduce(and_, (_similar(bound, n, m, similarity) for bound in bounds))
-
-
-def _later(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+def _later(pairs: DataFrame, unique: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Of pairs (`one`, `other`) of lines, the later line of each pair that is similar by its whole words."""
     pairs = stored(pairs.distinct(), "lines-pairs")
-    wanted = stored(pairs.select(F.explode(F.array("one", "other")).alias("line_id")).distinct(), "lines-wanted")
-    texts = lines.join(wanted, "line_id", "left_semi").groupBy("line_id")
-    texts = stored(texts.agg(F.min(F.struct(*PLACE)).alias("place"), F.first("line").alias("line")), "lines-texts")
+    wanted = pairs.select(F.explode(F.array("one", "other")).alias("id")).distinct()
+    wanted = stored(unique.select("id", "line_id", "place").join(wanted, "id"), "lines-wanted")
+    texts = lines.select("line_id", "line").join(wanted, "line_id").groupBy("id").agg(F.first("line").alias("line"), F.first("place").alias("place"))
     for side in ("one", "other"):
-        words = _distinct(F.col("line"), lambda h: h).alias(f"{side}_words")
-        pairs = pairs.join(texts.select(F.col("line_id").alias(side), F.col("place").alias(f"{side}_place"), words), side)
-    sizes = [F.size(f"{side}_words") for side in ("one", "other")]
-    similar = pairs.where(_similar(F.size(F.array_intersect("one_words", "other_words")), *sizes, similarity))
+        pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("place").alias(f"{side}_place"), F.col("line").alias(f"{side}_line")), side)
+    words = [F.array(F.struct(*(_distinct(F.col(f"{side}_line")).alias(side) for side in ("one", "other"))))]
+    similar = F.exists(*words, lambda w: _similar(F.size(F.array_intersect(w["one"], w["other"])), F.size(w["one"]), F.size(w["other"]), similarity))
     later = F.when(F.col("one_place") < F.col("other_place"), F.col("other")).otherwise(F.col("one"))
-    return similar.select(later.alias("line_id")).distinct()
+    return pairs.where(similar).select(later.alias("id")).distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
     """Of the documents (`key`, `version`, `text`): the lines to remove, as one array of line numbers (`lines`) for each."""
     lines = docs.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.where(F.translate("line", " \t\r\x0b\x0c", "") != "").withColumn("line_id", F.xxhash64("line"))
+    lines = lines.where(F.col("line").rlike(r"[^ \t\n\x0B\f\r]")).withColumn("line_id", F.xxhash64("line"))
 
     # Equal lines count once, at their first place. The words are bound inside one expression, so that they are hashed and
     # sorted once for all that is made of them.
-    words = _rare_first(F.col("line"), _ranks(docs))
-    described = lines.select("line_id", *PLACE, F.inline(F.transform(F.array(words), lambda w: _entry(w, similarity))))
-    entry = [F.first(c).alias(c) for c in ("n", *DIGESTS, "prefix", "least")]
+    ranks, words = _ranks(docs), F.array(_distinct(F.col("line")))
+    described = lines.select("line_id", *PLACE, F.inline(F.transform(words, lambda w: _entry(w, ranks, similarity))))
+    entry = [F.first(c).alias(c) for c in ("n", *DIGESTS, "prefix", "least", "greatest")]
     first = described.groupBy("line_id").agg(F.min(F.struct(*PLACE)).alias("place"), F.count("*").alias("times"), *entry)
-    unique = stored(first, "lines-unique")
+    # Small numbers take less room than hashes where there is a row for every rare word of a line.
+    unique = stored(first.withColumn("id", F.monotonically_increasing_id()), "lines-unique")
+
+    # Most lines of a large group of similar ones are found by comparing each with an early one that has the same least or
+    # greatest hash.
+    candidate = F.struct(F.col("place.key").alias("key"), "id", "n", *DIGESTS)
+
+    def near_by(end: str) -> DataFrame:
+        early = unique.groupBy(end).agg(F.min(candidate).alias("early"), F.count("*").alias("rows"))
+        early = early.where("rows > 1").select(end, "early.*")
+        return unique.alias("a").join(early.alias("b"), end).where((F.col("a.id") != F.col("b.id")) & _possible(F.col("a.n"), F.col("b.n"), similarity))
 
-    # Most lines of a large group of similar ones are found by comparing each with an early one that has the same least hash.
-    candidate = F.struct(F.col("place.key").alias("key"), "line_id", "n", *DIGESTS)
-    early = unique.groupBy("least").agg(F.min(candidate).alias("early"), F.count("*").alias("rows"))
-    early = early.where("rows > 1").select("least", "early.*")
-    near = unique.alias("a").join(early.alias("b"), "least").where((F.col("a.line_id") != F.col("b.line_id")) & _possible(similarity, False))
-    removed = stored(_later(near.select(F.col("a.line_id").alias("one"), F.col("b.line_id").alias("other")), lines, similarity), "lines-removed")
+    near = reduce(DataFrame.union, (near_by(end).select(F.col("a.id").alias("one"), F.col("b.id").alias("other")) for end in ("least", "greatest")))
+    removed = stored(_later(near, unique, lines, similarity), "lines-removed")
 
     # The lines that are left are compared with all lines that share a word of the prefixes.
-    known = unique.join(removed.withColumn("gone", F.lit(True)), "line_id", "left")
-    prefixes = known.select("line_id", "n", *DIGESTS, F.col("gone").isNull().alias("open"), F.posexplode("prefix").alias("rank", "word"))
-    undecided = (F.col("a.line_id") < F.col("b.line_id")) & (F.col("a.open") | F.col("b.open"))
-    rest = prefixes.alias("a").join(prefixes.alias("b"), (F.col("a.word") == F.col("b.word")) & undecided & _possible(similarity, True))
-    more = _later(rest.select(F.col("a.line_id").alias("one"), F.col("b.line_id").alias("other")), lines, similarity)
+    # They are stored first, so that both sides of the join are read from one shuffle.
+    known = unique.select("id", "n", *DIGESTS, "prefix").join(removed.withColumn("gone", F.lit(True)), "id", "left")
+    known = stored(known, "lines-known")
+    # The number of words, those before the rare one, and whether the line is still open, as one number.
+    size = F.shiftleft(F.col("n").cast("long"), 32) + 2 * F.col("rank") + F.col("gone").isNull().cast("int")
+    prefixes = known.select("id", "n", *DIGESTS, "gone", F.posexplode("prefix").alias("rank", "word")).select("word", "id", *DIGESTS, size.alias("size"))
+    sizes = [F.col(f"{side}.size") for side in "ab"]
+    n, m = (F.shiftright(size, 32) for size in sizes)
+    # If the word that joins two lines is the first that they share, all they share lies from there on. Every similar pair is
+    # also joined by its first shared word, so none is lost.
+    left = F.least(*(count - F.shiftright(size.bitwiseAND(F.lit((1 << 32) - 1)), 1) for count, size in zip((n, m), sizes)))
+    undecided = (F.col("a.id") < F.col("b.id")) & (sizes[0].bitwiseOR(sizes[1]).bitwiseAND(F.lit(1)) == 1)
+    joined = prefixes.alias("a").join(
+        prefixes.alias("b"), (F.col("a.word") == F.col("b.word")) & undecided & _similar(left, n, m, similarity) & _possible(n, m, similarity))
+    rest = joined.select(F.col("a.id").alias("one"), F.col("b.id").alias("other"))
+    more = _later(rest, unique, lines, similarity)
     removed = stored(removed.union(more).distinct(), "lines-all-removed")
 
-    places = unique.select("line_id", "place", "times").join(removed.withColumn("gone", F.lit(True)), "line_id", "left")
+    places = unique.select("id", "line_id", "place", "times").join(removed.withColumn("gone", F.lit(True)), "id", "left")
     places = stored(places.where(F.col("gone") | (F.col("times") > 1)).select("line_id", "place", "gone"), "lines-places")
     listed = lines.select("line_id", *PLACE).join(places, "line_id").where(F.col("gone") | (F.struct(*PLACE) != F.col("place")))
     return stored(listed.groupBy(*DOCUMENT).agg(F.collect_set("at").alias("lines")), "lines-repeated")

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from shelfspark.llm.stored import stored
 from shelfspark.llm.text import unused_name
 
-#: Words are counted in so many buckets, which bounds the table of their frequencies. The order that follows from it
-#: decides how fast the join is, not what it finds.
-FREQUENCY_BUCKETS = 1 << 18
+#: Words are counted in so many buckets, which bounds the table of their frequencies. That table is part of each plan, of
+#: which the driver keeps several copies. The order that follows from it decides how fast the join is, not what it finds.
+FREQUENCY_BUCKETS = 1 << 16
 #: The bits of a word's hash that are kept below its frequency.
 LOW = (1 << 55) - 1
 #: The bits by which rare words are joined. Where two words coincide, lines are compared in vain.
@@ -29,6 +29,8 @@ PLACE = (*DOCUMENT, "at")
 #: Together these rule out nearly all pairs that are not similar. For lines of few words the first is enough.
 DIGESTS = ("bits", "half_bits")
 FEW_WORDS = 48
+#: A bitmap has so many bits, of which each wanted line gets `BITS_A_LINE`, as long as there are no more than `MOST_BITMAPS`.
+BITMAP_BITS, BITS_A_LINE, MOST_BITMAPS = 1 << 15, 16, 1 << 12
 #: What words lie between: spaces and the control characters 9 to 13.
 SPACE = r"[ \t\n\x0B\f\r]+"
 
@@ -45,10 +47,11 @@ def _bucket(word: Column) -> Column:
 def _ranks(docs: DataFrame) -> Column:
     """A table of how frequent the words of each bucket are, as a constant; only the counts reach the driver."""
     words = docs.select(F.explode(_words(F.col("text"))).alias("word"))
-    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count().collect()
+    # As columns, the counts take far less of the driver's memory than as rows.
+    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count().toArrow()
     ranks = [0] * FREQUENCY_BUCKETS
-    for row in counts:
-        ranks[row.bucket] = int(4 * math.log2(row["count"] + 1))
+    for bucket, count in zip(*(counts[name].to_pylist() for name in ("bucket", "count"))):
+        ranks[bucket] = int(4 * math.log2(count + 1))
     return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
 
 
@@ -94,12 +97,25 @@ def _possible(n: Column, m: Column, similarity: float) -> Column:
     return _similar(F.shiftright(n + m - only_one, 1), n, m, similarity)
 
 
+def _likely(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The lines whose `line_id` is among the wanted ones, and a few others.
+
+    Bitmaps of the wanted lines are small enough to be sent to all tasks, so that other texts need not be shuffled.
+    """
+    bitmaps = min(MOST_BITMAPS, 1 + wanted.count() * BITS_A_LINE // BITMAP_BITS)
+    number, bit = F.pmod("line_id", F.lit(bitmaps)), F.shiftrightunsigned("line_id", 49)
+    marked = wanted.groupBy(number.alias("number")).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+    byte = F.conv(F.hex(F.substring("bitmap", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_marked = F.call_function("getbit", byte, bit.bitwiseAND(F.lit(7)).cast("int")) == 1
+    return lines.join(F.broadcast(marked), (number == F.col("number")) & is_marked, "left_semi")
+
+
 def _later(pairs: DataFrame, unique: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Of pairs (`one`, `other`) of lines, the later line of each pair that is similar by its whole words."""
     pairs = stored(pairs.distinct(), "lines-pairs")
     wanted = pairs.select(F.explode(F.array("one", "other")).alias("id")).distinct()
     wanted = stored(unique.select("id", "line_id", "place").join(wanted, "id"), "lines-wanted")
-    texts = lines.select("line_id", "line").join(wanted, "line_id").groupBy("id").agg(F.first("line").alias("line"), F.first("place").alias("place"))
+    texts = _likely(lines.select("line_id", "line"), wanted).join(wanted, "line_id").groupBy("id").agg(F.first("line").alias("line"), F.first("place").alias("place"))
     for side in ("one", "other"):
         pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("place").alias(f"{side}_place"), F.col("line").alias(f"{side}_line")), side)
     words = [F.array(F.struct(*(_distinct(F.col(f"{side}_line")).alias(side) for side in ("one", "other"))))]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from shelfspark.operators import ml
 from shelfspark.operators.forest import train_forest
+from shelfspark.operators.subtrees import grow
 from shelfspark.plans import analytics
 from shelfspark.plans import ml as P
 
@@ -85,6 +88,23 @@ def test_forest_in_groups(spark, tmp_path):
         train_forest(rows.limit(0), ["x"], str(tmp_path / "none"))
 
 
+def test_only_the_first_levels_of_trees_are_split_over_all_rows(spark, tmp_path):
+    # Each split leaves about 0.6 of the rows on its low side: 390 after four levels, 140 after six.
+    rows = spark.range(3000).select(F.col("id").cast("double").alias("x"), (F.col("id") * F.col("id") / 1000).alias("target"))
+    for most_rows, levels in ((200_000, 2), (300, 6)):
+        path = str(tmp_path / str(most_rows))
+        forest = train_forest(rows, ["x"], path, trees=2, first_levels=2, most_rows=most_rows)
+        assert ml.regression_metrics(forest.predict(rows)).first().r2 > 0.9999
+        assert {tree.depth for tree in RandomForestRegressionModel.load(f"{path}/group=0/first").trees} == {levels}
+
+
+def test_subtrees_split_where_errors_fall_most():
+    x = np.array([[1, 5], [2, 5], [3, 5], [4, 5]], "float32")
+    tree = grow(x, np.array([1.0, 1.0, 9.0, 11.0]), 5, 2, np.random.default_rng(1))
+    assert tree.feature.tolist() == [0, -1, 0, -1, -1] and tree.cut[[0, 2]].tolist() == [2.5, 3.5]
+    assert tree.value.tolist() == [5.5, 1.0, 10.0, 9.0, 11.0] and tree.gains == pytest.approx([83.0, 0.0])
+
+
 def test_forecast_after_the_feed_tracks_demand(spark, sf_small):
     from shelfspark.plans import streams
 
